@@ -292,7 +292,7 @@ SELECT lat, lon,
                          WHEN Temp IS NOT NULL THEN 0.0 END), 0.0) AS GDD_Annual
 FROM monthly GROUP BY lat, lon"""
 
-_DENSE_CTE = _MONTHLY_CTE + """, dense AS (
+_DENSE_BASE_CTE = _MONTHLY_CTE + """, dense AS (
   SELECT t.time, a.lat, o.lon, m.Temp, m.SoilTemp_L1, m.SoilTemp_L2, m.SWVL1, m.SWVL2,
          (CASE WHEN m.Temp IS NULL THEN 1 ELSE 0 END + CASE WHEN m.SoilTemp_L1 IS NULL THEN 1 ELSE 0 END
           + CASE WHEN m.SoilTemp_L2 IS NULL THEN 1 ELSE 0 END + CASE WHEN m.SWVL1 IS NULL THEN 1 ELSE 0 END
@@ -301,7 +301,9 @@ _DENSE_CTE = _MONTHLY_CTE + """, dense AS (
   CROSS JOIN (SELECT DISTINCT lat FROM monthly) a
   CROSS JOIN (SELECT DISTINCT lon FROM monthly) o
   LEFT JOIN monthly m ON m.time = t.time AND m.lat = a.lat AND m.lon = o.lon
-), bad_lat AS (
+"""
+
+_LINE_CLEAN_CTE = """), bad_lat AS (
   SELECT lat, sum(nulls) AS null_values FROM dense GROUP BY lat HAVING sum(nulls) > 0
 ), rest AS (
   SELECT * FROM dense WHERE lat NOT IN (SELECT lat FROM bad_lat)
@@ -311,12 +313,21 @@ _DENSE_CTE = _MONTHLY_CTE + """, dense AS (
   SELECT * FROM rest WHERE lon NOT IN (SELECT lon FROM bad_lon)
 )"""
 
+_CELL_CLEAN_CTE = """), bad_cell AS (
+  SELECT lat, lon FROM dense GROUP BY lat, lon HAVING sum(nulls) > 0
+), clean AS (
+  SELECT d.* FROM dense d ANTI JOIN bad_cell b ON d.lat = b.lat AND d.lon = b.lon
+)"""
+
+_DENSE_CTE = _DENSE_BASE_CTE + _LINE_CLEAN_CTE
+
+
 DROPPED_CLIMATE_LINES_SQL = f"""WITH {_DENSE_CTE}
 SELECT 'lat' AS axis, lat AS coordinate, CAST(null_values AS BIGINT) AS null_values FROM bad_lat
 UNION ALL
 SELECT 'lon', lon, CAST(null_values AS BIGINT) FROM bad_lon"""
 
-_FEATURES_CTE = _DENSE_CTE + """, step1 AS (
+_FEATURE_STEPS = """, step1 AS (
   SELECT time, lat, lon, Temp,
          Temp - lag(Temp) OVER w AS Temp_Gradient,
          Temp - avg(Temp) OVER c AS Temp_Anomaly,
@@ -358,7 +369,11 @@ _FEATURES_CTE = _DENSE_CTE + """, step1 AS (
   FROM step1
 )"""
 
+_FEATURES_CTE = _DENSE_CTE + _FEATURE_STEPS
+_CELL_SCOPE_CTE = _DENSE_BASE_CTE + _CELL_CLEAN_CTE + _FEATURE_STEPS
+
 CLIMATE_FEATURES_SQL = f"WITH {_FEATURES_CTE}\nSELECT * FROM features"
+CLIMATE_FEATURES_CELL_SCOPE_SQL = f"WITH {_CELL_SCOPE_CTE}\nSELECT * FROM features"
 
 _BACKFILLED_CTE = _FEATURES_CTE + """, backfilled AS (
   SELECT * REPLACE (

@@ -13,6 +13,7 @@ CASES = [
     (C.climate_features_backfilled_job, C.CLIMATE_FEATURES_BACKFILLED_SQL),
     (C.climate_extra_cell_stats_job, C.CLIMATE_EXTRA_CELL_STATS_SQL),
     (C.climate_map_layers_job, C.CLIMATE_MAP_LAYERS_SQL),
+    (C.climate_features_cell_scope_job, C.CLIMATE_FEATURES_CELL_SCOPE_SQL),
 ]
 
 
