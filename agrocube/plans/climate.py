@@ -166,9 +166,20 @@ def backfill_gradients(features: DataFrame, columns: list[str] = GRADIENT_COLUMN
     return features.withColumns({c: backfill(c) for c in columns}).select(*features.columns)
 
 
+def materialized_monthly(hourly: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:
+    """Monthly means computed once and checkpointed to the shared folder.
+
+    Cleaning refers to the monthly grid several times (axis sizes, line
+    statistics, the kept rows); without this each reference would re-run the
+    hourly merge and its full shuffle. The monthly grid holds one row per cell
+    and month, so the checkpoint is small next to the hourly input.
+    """
+    return monthly_means(hourly, box).checkpoint()
+
+
 def features_from_hourly(hourly: DataFrame, box: Box = DEFAULT_BOX, scope: str = "line",
                          by_year: bool = False) -> DataFrame:
-    kept, _ = clean_grid(monthly_means(hourly, box), scope)
+    kept, _ = clean_grid(materialized_monthly(hourly, box), scope)
     return climate_features(kept, by_year=by_year)
 
 
@@ -239,7 +250,7 @@ def climate_features_by_year_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def dropped_climate_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, dropped = clean_grid(monthly_means(_hourly(spark, data_dir)))
+    _, dropped = clean_grid(materialized_monthly(_hourly(spark, data_dir)))
     return dropped
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +49,17 @@ def crop_feature_names(crops_keyed: DataFrame) -> list[str]:
 
 
 def presence_pipeline(feature_names: list[str], seed: int = 7, trees: int = 60, depth: int = 8) -> Pipeline:
+    # Text columns are indexed by frequency and then used as plain numbers: the
+    # arithmetic in the SQL stage drops the nominal metadata, so the forest does
+    # not need one bin per distinct text however many texts there are.
     indexers = [StringIndexer(inputCol=c, outputCol=f"_idx_{c}", handleInvalid="keep") for c in TEXT_FEATURES]
-    inputs = [f"_idx_{c}" if c in TEXT_FEATURES else c for c in feature_names]
+    as_numbers = SQLTransformer(statement="SELECT *, " + ", ".join(
+        f"_idx_{c} + 0.0 AS _num_{c}" for c in TEXT_FEATURES) + " FROM __THIS__")
+    inputs = [f"_num_{c}" if c in TEXT_FEATURES else c for c in feature_names]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth,
                                     seed=seed, subsamplingRate=0.8, featureSubsetStrategy="sqrt")
-    return Pipeline(stages=[*indexers, assembler, forest])
+    return Pipeline(stages=[*indexers, as_numbers, assembler, forest])
 
 
 def prepare(rows: DataFrame, feature_names: list[str]) -> DataFrame:

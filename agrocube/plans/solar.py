@@ -109,7 +109,9 @@ def light_month_counts(cube: DataFrame, thresholds=LIGHT_THRESHOLDS) -> DataFram
 # --------------------------------------------------------------------------- jobs
 
 def _coarse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coarse_grid(scan_par(spark, table_path(data_dir, "par_monthly")))
+    """The block grid, computed once and checkpointed to the shared folder:
+    the DLI crop and the reports refer to it several times."""
+    return coarse_grid(scan_par(spark, table_path(data_dir, "par_monthly"))).checkpoint()
 
 
 def par_monthly_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
