@@ -28,6 +28,20 @@ class Box:
 
 DEFAULT_BOX = Box()
 
+# Largest axis or key table broadcast to every task; beyond it joins shuffle.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when its measured size is at most
+    ``max_rows`` rows, else unchanged (the join then shuffles both sides).
+
+    The table is checkpointed first, so the count and the join read the same
+    materialised rows instead of computing them twice.
+    """
+    df = df.checkpoint()
+    return F.broadcast(df) if df.count() <= max_rows else df
+
 
 def subset_bbox(g: DataFrame, box: Box = DEFAULT_BOX, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Rows inside the box; the filter reaches the Parquet scan."""
@@ -72,7 +86,8 @@ def densify(g: DataFrame, axes: dict[str, DataFrame], keys: list[str]) -> DataFr
     so each task emits the dense rows for its own slice of the first axis.
     """
     first, *rest = keys
-    base = axes[first].select(first).distinct()
+    parts = int(g.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = axes[first].select(first).distinct().repartition(parts)
     if rest:
         arrays = None
         for k in rest:
@@ -93,8 +108,8 @@ def coarsen(g: DataFrame, value: str, factor: int = 2, time: str = "time",
     output is dense: one row per time x block lat x block lon, with a NULL
     mean where the block has no non-null value at that time.
     """
-    lat_map = pair_axis(g, lat, factor)
-    lon_map = pair_axis(g, lon, factor)
+    lat_map = small_side(pair_axis(g, lat, factor))
+    lon_map = small_side(pair_axis(g, lon, factor))
     blocked = (g.join(lat_map, lat).join(lon_map, lon)
                .groupBy(time, F.col(f"_block_{lat}").alias(lat), F.col(f"_block_{lon}").alias(lon))
                .agg(F.avg(value).alias(value)))
@@ -133,4 +148,4 @@ def select_step(g: DataFrame, n: int, time: str = "time") -> DataFrame:
 
 def step_index(g: DataFrame, time: str = "time") -> DataFrame:
     """``g`` with the 0-based position ``_step`` of its time among the distinct times."""
-    return g.join(F.broadcast(axis_ranks(g, time).withColumnRenamed("_idx", "_step")), time)
+    return g.join(small_side(axis_ranks(g, time).withColumnRenamed("_idx", "_step")), time)
