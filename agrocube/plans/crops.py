@@ -78,7 +78,8 @@ def value_audit(raw: DataFrame) -> DataFrame:
 def crop_features(raw: DataFrame, keep_code: bool = False) -> DataFrame:
     """Clean the catalogue into tolerance features (one row per kept crop)."""
     crops = normalize_headers(raw)
-    missing = [c for c in REQUIRED_COLUMNS + CATEGORY_COLUMNS if c not in crops.columns]
+    needed = REQUIRED_COLUMNS + CATEGORY_COLUMNS + [c for pair in [*RANGES.values(), *CENTERS.values()] for c in pair]
+    missing = sorted({c for c in needed if c not in crops.columns})
     if missing:
         raise ValueError(f"crop catalogue lacks columns {missing}")
     codes = category_codes(crops)

@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _csv_reader(spark: SparkSession, header: bool):
+    return (spark.read.option("header", header).option("encoding", "ISO-8859-1")
+            .option("multiLine", True).option("escape", '"').option("inferSchema", False))
+
+
 def scan_crop_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Latin-1 CSV catalogue with a header, all values as text."""
-    return (spark.read.option("header", True).option("encoding", "ISO-8859-1")
-            .option("multiLine", True).option("escape", '"').option("inferSchema", False)
-            .csv(path))
+    """Read a Latin-1 CSV catalogue with a header, all values as text.
+
+    Columns are named from the raw header record (Spark would rename repeated
+    names), so that header cleaning can keep the first of any duplicates.
+    """
+    names = list(_csv_reader(spark, False).csv(path).first())
+    return _csv_reader(spark, True).csv(path).toDF(*[n if n is not None else "" for n in names])
 
 
 def scan_crop_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -106,3 +106,11 @@ def test_ingest_job_on_single_file(spark, odd):
     got = ingest.climate_hourly_ingest_job(spark, odd).toPandas()
     assert_same(got, duck(ingest.CLIMATE_HOURLY_INGEST_SQL, odd))
     assert isinstance(got, pd.DataFrame)
+
+
+def test_current_readings_table_equals_batch(spark, sf0001):
+    from agrocube.plans import climate as CP
+    from agrocube.streaming import current
+    paths = _deliveries(sf0001, "climate_hourly", "received_at", 5)
+    table_dir = _run_twice(spark, current.current_stream, paths)
+    assert_same(current.read_current(spark, table_dir).toPandas(), duck(CP.CLIMATE_HOURLY_CURRENT_SQL, sf0001))
