@@ -2,8 +2,8 @@
 
 The catalogue is a dimension table (one row per crop). Category codes are a
 dictionary built from the distinct values of eight columns; each column is
-encoded by a left join to its slice of the dictionary, which adaptive
-execution broadcasts once its size is measured. Codes are assigned before any
+encoded by a left join to its slice of the dictionary, which is materialised
+once and broadcast when its measured size allows. Codes are assigned before any
 crop is dropped, so the codes of the kept crops may have gaps.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.crops import is_missing, is_usable_number, light_level, parse_number, present
+from ..operators.grid import small_side
 from ..session import run_dir
 from ..sources.crops import normalize_headers, scan_crop_parquet
 from ..sources.grids import table_path
@@ -82,7 +83,9 @@ def crop_features(raw: DataFrame, keep_code: bool = False) -> DataFrame:
     missing = sorted({c for c in needed if c not in crops.columns})
     if missing:
         raise ValueError(f"crop catalogue lacks columns {missing}")
-    codes = category_codes(crops)
+    # The dictionary is bounded by the distinct category texts of the catalogue;
+    # it is materialised once and broadcast to all eight joins when small.
+    codes = small_side(category_codes(crops))
     parsed = {c: parse_number(c) for c in NUMERIC_COLUMNS if c in crops.columns}
     parsed = {c: F.when(_in_range(c, v), v) for c, v in parsed.items()}
     lights = {c: light_level(present(c)) for c in LIGHT_COLUMNS}
