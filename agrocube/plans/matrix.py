@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.coords import month_start, shift_days, snap
-from ..operators.audit import null_audit
+from ..operators.audit import null_audit, null_total
 from ..operators.series import backfill
 from ..session import run_dir
 from ..sources.sinks import stored
@@ -83,9 +83,14 @@ def _features(spark: SparkSession, data_dir: str, store: bool = False) -> tuple[
 
 
 def agro_climate_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store both feature tables, join them from storage and store the matrix."""
+    """Store both feature tables, join them from storage, store the matrix and
+    its null audit (per column, and the row count with the total NULL count)."""
+    out = run_dir(spark, "agro_climate_matrix")
     solar, climate = _features(spark, data_dir, store=True)
-    return stored(agro_climate_matrix(solar, climate), f"{run_dir(spark, 'agro_climate_matrix')}/matrix")
+    matrix = stored(agro_climate_matrix(solar, climate), f"{out}/matrix")
+    audit = stored(null_audit(matrix), f"{out}/null_audit")
+    stored(null_total(audit), f"{out}/null_total")
+    return matrix
 
 
 def agro_climate_matrix_same_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +109,11 @@ def matrix_key_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_null_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return null_audit(agro_climate_matrix(*_features(spark, data_dir)))
+    """Per-column NULL counts of the matrix, stored with the total beside them."""
+    out = run_dir(spark, "matrix_null_audit")
+    audit = stored(null_audit(agro_climate_matrix(*_features(spark, data_dir))), f"{out}/null_audit")
+    stored(null_total(audit), f"{out}/null_total")
+    return audit
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -28,3 +28,15 @@ def test_index_snap_has_unique_keys(spark, sf001):
     assert m.columns == M.MATRIX_COLUMNS
     assert m.count() > 0
     assert M.key_collisions(m).count() == 0
+
+
+def test_matrix_job_stores_audit_with_total(spark, sf0001):
+    import glob
+    import os
+    m = M.agro_climate_matrix_job(spark, sf0001)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    totals = glob.glob(f"{root.replace('file:', '')}/agrocube/agro_climate_matrix/*/null_total")
+    newest = max(totals, key=os.path.getmtime)
+    total = spark.read.parquet(newest).first()
+    assert total["row_count"] == m.count()
+    assert total["null_count"] == M.null_audit(m).agg({"null_count": "sum"}).first()[0]
