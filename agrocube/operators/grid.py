@@ -60,7 +60,7 @@ def axis_ranks(g: DataFrame, c: str) -> DataFrame:
 
     The window runs over the distinct axis only, which is small.
     """
-    return (g.select(c).distinct()
+    return (g.select(c).filter(F.col(c).isNotNull()).distinct()
             .withColumn("_idx", F.row_number().over(Window.orderBy(c)) - 1))
 
 
@@ -101,16 +101,21 @@ def densify(g: DataFrame, axes: dict[str, DataFrame], keys: list[str]) -> DataFr
 
 
 def coarsen(g: DataFrame, value: str, factor: int = 2, time: str = "time",
-            lat: str = "lat", lon: str = "lon") -> DataFrame:
+            lat: str = "lat", lon: str = "lon", axes_from: DataFrame | None = None) -> DataFrame:
     """Block mean of ``value`` over ``factor`` x ``factor`` pixels.
 
     Blocks count by position from the first coordinate; a trailing partial
     block is trimmed; a block's coordinate is the mean of its members. The
     output is dense: one row per time x block lat x block lon, with a NULL
     mean where the block has no non-null value at that time.
+
+    ``axes_from`` (a table with ``lat`` and ``lon``) fixes the pixel axes when
+    ``g`` holds only some time steps of a larger grid; by default the axes are
+    those of ``g``.
     """
-    lat_map = small_side(pair_axis(g, lat, factor))
-    lon_map = small_side(pair_axis(g, lon, factor))
+    source = g if axes_from is None else axes_from
+    lat_map = small_side(pair_axis(source, lat, factor))
+    lon_map = small_side(pair_axis(source, lon, factor))
     blocked = (g.join(lat_map, lat).join(lon_map, lon)
                .groupBy(time, F.col(f"_block_{lat}").alias(lat), F.col(f"_block_{lon}").alias(lon))
                .agg(F.avg(value).alias(value)))
