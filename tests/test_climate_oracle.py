@@ -25,3 +25,8 @@ def test_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:5], ids=[c[0].__name__ for c in CASES[:5]])
 def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     check(job(spark, odd), sql, odd)
+
+
+def test_by_year_equals_whole_input_on_one_year(spark, sf001):
+    # All readings fall in one calendar year, so per-year statistics are the whole-input ones.
+    check(C.climate_features_by_year_job(spark, sf001), C.CLIMATE_FEATURES_SQL, sf001)
