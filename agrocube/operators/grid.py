@@ -82,21 +82,17 @@ def densify(g: DataFrame, axes: dict[str, DataFrame], keys: list[str]) -> DataFr
     """Every combination of the axis values, left-joined with ``g`` on ``keys``.
 
     ``axes`` maps each key to a DataFrame of its distinct values. The first axis
-    stays a distributed DataFrame; the others (small: a grid's extent over its
-    resolution) are gathered into one array row, attached to it and exploded,
-    so each task emits the dense rows for its own slice of the first axis.
+    stays a distributed DataFrame, spread over the shuffle partitions; each other
+    axis (small: a grid's extent over its resolution) becomes one array-valued
+    scalar subquery that every row explodes, so each task emits the dense rows
+    for its own slice of the first axis.
     """
     first, *rest = keys
     parts = int(g.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     base = axes[first].select(first).distinct().repartition(parts)
-    if rest:
-        arrays = None
-        for k in rest:
-            a = axes[k].select(F.collect_set(k).alias(f"_all_{k}"))
-            arrays = a if arrays is None else arrays.join(a)
-        base = base.join(F.broadcast(arrays))
-        for k in rest:
-            base = base.withColumn(k, F.explode(f"_all_{k}")).drop(f"_all_{k}")
+    for k in rest:
+        values = axes[k].select(F.collect_set(k)).scalar()
+        base = base.withColumn(k, F.explode(values))
     return base.join(g, keys, "left")
 
 
@@ -136,14 +132,15 @@ def resample_monthly(g: DataFrame, variables: list[str], time: str = "time",
 
 def crop_to_footprint(g: DataFrame, observed: str, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Keep rows inside the bounding box of the rows where ``observed`` is not
-    NULL; inner holes stay. Empty when nothing is observed. The bounds are a
-    one-row aggregate attached by broadcast."""
+    NULL; inner holes stay. Empty when nothing is observed. The bounds are one
+    struct-valued scalar subquery (a single aggregate) referenced four times."""
     bounds = (g.filter(F.col(observed).isNotNull())
-              .agg(F.min(lat).alias("_lat0"), F.max(lat).alias("_lat1"),
-                   F.min(lon).alias("_lon0"), F.max(lon).alias("_lon1")))
-    cond = (F.col(lat).between(F.col("_lat0"), F.col("_lat1"))
-            & F.col(lon).between(F.col("_lon0"), F.col("_lon1")))
-    return g.join(F.broadcast(bounds), cond).drop("_lat0", "_lat1", "_lon0", "_lon1")
+              .select(F.struct(F.min(lat).alias("lat0"), F.max(lat).alias("lat1"),
+                               F.min(lon).alias("lon0"), F.max(lon).alias("lon1"))).scalar())
+    b = F.col("_bounds")
+    return (g.withColumn("_bounds", bounds)
+            .filter(F.col(lat).between(b.lat0, b.lat1) & F.col(lon).between(b.lon0, b.lon1))
+            .drop("_bounds"))
 
 
 def select_step(g: DataFrame, n: int, time: str = "time") -> DataFrame:
