@@ -146,7 +146,7 @@ def crop_to_footprint(g: DataFrame, observed: str, lat: str = "lat", lon: str =
 def select_step(g: DataFrame, n: int, time: str = "time") -> DataFrame:
     """Rows of the ``n``-th distinct time step (0-based, ascending)."""
     steps = axis_ranks(g, time).filter(F.col("_idx") == n).select(time)
-    return g.join(F.broadcast(steps), time, "left_semi")
+    return g.join(F.broadcast(steps), time, "left_semi")  # one row by construction
 
 
 def step_index(g: DataFrame, time: str = "time") -> DataFrame:
