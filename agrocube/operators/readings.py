@@ -6,10 +6,12 @@ with the greatest ``received_at`` win; rows that tie form one row whose
 measures are the means of their non-null values and whose ``expver`` is the
 greatest among them. The merge is order-independent and idempotent.
 
-Plan: one hash exchange on the reading key (fine-grained, so a cell holding a
-large share of all rows still spreads over many tasks), then two aggregations
-that reuse that partitioning: per (key, received_at) sums and counts, then per
-key the sums of the latest delivery.
+Plan: two aggregations. The first, per (key, received_at), is partially
+aggregated inside each task before its exchange, so repeated copies of a
+reading - however many - collapse to one row per task before anything is
+shuffled; the second, per key, picks the sums of the latest delivery. Both
+exchanges hash fine-grained keys (time, place and member), so a cell holding a
+large share of all rows still spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -26,8 +28,7 @@ def current_readings(hourly: DataFrame, measures: list[str] = CLIMATE_MEASURES,
                      key: list[str] = READING_KEY) -> DataFrame:
     """One row per reading: its latest delivery, ties averaged."""
     per_delivery = (
-        hourly.repartition(*key)
-        .groupBy(*key, "received_at")
+        hourly.groupBy(*key, "received_at")
         .agg(F.max("expver").alias("expver"),
              *[F.sum(m).alias(f"_sum_{m}") for m in measures],
              *[F.count(m).alias(f"_n_{m}") for m in measures])

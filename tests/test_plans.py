@@ -30,3 +30,29 @@ def test_cell_windows_share_one_exchange(spark, sf0001):
     plan = plan_of(features)
     window_part = plan.split("SortMergeJoin")[0].split("BroadcastHashJoin")[0]
     assert window_part.count("Exchange hashpartitioning(") <= 1
+
+
+def test_reading_merge_pre_aggregates_before_shuffle(spark, sf0001):
+    from agrocube.operators.readings import current_readings
+    plan = plan_of(current_readings(read_climate_hourly(spark, table_path(sf0001, "climate_hourly"))))
+    lines = plan.splitlines()
+    first_exchange = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(valid_time" in line)
+    below = "\n".join(lines[first_exchange:])
+    assert "partial_sum(t2m" in below and "FileScan" in below
+
+
+def test_copies_of_one_reading_merge_to_one_row(spark):
+    import datetime as dt
+    from agrocube.operators.readings import current_readings
+    from agrocube.sources.grids import CLIMATE_HOURLY_SCHEMA
+    t = dt.datetime(2025, 3, 1, 6)
+    late = dt.datetime(2025, 3, 20)
+    # Made-up readings for the test: many copies of one reading plus a later correction and a tie.
+    rows = [(t, 47.1, 5.2, 0, "0005", t, 280.0, 281.0, 282.0, 0.2, 0.3)] * 500
+    rows += [(t, 47.1, 5.2, 0, "0001", late, 279.0, None, 282.0, 0.2, 0.3),
+             (t, 47.1, 5.2, 0, "0005", late, 281.0, 283.0, None, 0.4, 0.3)]
+    df = spark.createDataFrame(rows, CLIMATE_HOURLY_SCHEMA).repartition(8)
+    out = current_readings(df).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r.expver, r.received_at, r.t2m, r.stl1, r.stl2, r.swvl1) == ("0005", late, 280.0, 283.0, 282.0, 0.30000000000000004)
