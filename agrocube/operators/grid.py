@@ -2,9 +2,9 @@
 
 Positional steps (pairing pixels into blocks, picking the n-th time step) rank
 only the distinct axis values, which are few - bounded by the grid's extent
-over its resolution - and join the ranks back; the joins to these small axis
-tables are left to adaptive execution, which broadcasts them once their
-measured size is below the broadcast threshold and shuffles otherwise.
+over its resolution - and join the ranks back. Those axis tables are
+materialised and broadcast only when their measured row count is under a
+limit; beyond it the join shuffles both sides.
 """
 
 from __future__ import annotations

@@ -7,7 +7,6 @@ import tempfile
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from agrocube.plans import climate as C
 from agrocube.plans import solar as S
