@@ -19,10 +19,28 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
 
+def scaled_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and split settings for an input of ``input_bytes`` on ``cores``.
+
+    The first shuffle of the hourly merge carries about as many bytes as the
+    pruned input, so the initial partition count aims at ``target_partition_bytes``
+    per partition (at least two waves of tasks); adaptive execution then
+    coalesces the later, much smaller exchanges toward the same size.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(16 << 20),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "agrocube",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings applied on top of ``conf``."""

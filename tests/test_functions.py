@@ -173,3 +173,10 @@ def test_result_ignores_partitioning(spark, sf0001):
                 assert x[k] == y[k]
 
 
+
+
+def test_scaled_conf_sizes_partitions():
+    from agrocube.session import scaled_conf
+    conf = scaled_conf(100 * 2**40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(scaled_conf(1 << 20, 8)["spark.sql.shuffle.partitions"]) == 16
