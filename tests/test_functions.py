@@ -180,3 +180,31 @@ def test_scaled_conf_sizes_partitions():
     conf = scaled_conf(100 * 2**40, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert int(scaled_conf(1 << 20, 8)["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_index_keys_give_each_block_its_own_cell(spark):
+    solar_rows, climate_rows = [], []
+    for lat in (47.05, 47.15, 47.25):
+        solar = {c: None for c in SOLAR_FEATURE_COLUMNS}
+        solar.update(time=ts(2025, 2, 1), lat=lat, lon=5.05, DLI_value=lat)
+        solar_rows.append(Row(**solar))
+    for lat in (47.0, 47.1, 47.2, 47.3):
+        clim = {c: None for c in CLIMATE_FEATURE_COLUMNS}
+        clim.update(time=ts(2025, 1, 31), lat=lat, lon=5.0, Temp=lat)
+        climate_rows.append(Row(**clim))
+    s_schema = T.StructType([T.StructField(c, T.TimestampNTZType() if c == "time" else
+                                           T.StringType() if c == "Solar_Regime" else
+                                           T.IntegerType() if c.startswith(("Above", "Is_", "Suitable")) else
+                                           T.DoubleType()) for c in SOLAR_FEATURE_COLUMNS])
+    c_schema = T.StructType([T.StructField(c, T.TimestampNTZType() if c == "time" else
+                                           T.LongType() if c == "Active_GDD_Months" else
+                                           T.IntegerType() if c.endswith(("Stress", "Flag")) else
+                                           T.DoubleType()) for c in CLIMATE_FEATURE_COLUMNS])
+    solar = spark.createDataFrame(solar_rows, s_schema)
+    climate = spark.createDataFrame(climate_rows, c_schema)
+    by_index = {(r["DLI_value"], r["Temp"]) for r in agro_climate_matrix(solar, climate, keys="index").collect()}
+    assert by_index == {(47.05, 47.0), (47.15, 47.1), (47.25, 47.2)}
+    by_round = sorted((r["DLI_value"], r["Temp"]) for r in agro_climate_matrix(solar, climate).collect())
+    # Rounding half to even on the stored doubles can send two blocks to one cell.
+    assert by_round == sorted((lat, round(lat * 10) / 10) for lat in (47.05, 47.15, 47.25))
+    assert len({t for _, t in by_round}) < 3
