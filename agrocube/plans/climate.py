@@ -73,42 +73,49 @@ def clean_grid(monthly: DataFrame, scope: str = "line",
     ``scope='cell'`` drops only the cells (lat, lon) with a missing value.
 
     The dense grid is never materialised: a line (or cell) is complete exactly
-    when it has every expected row and no NULL measure, which counts decide.
-    The kept rows then form a complete rectangle - the dense grid itself. Axis
-    sizes are scalar subqueries. Returns ``(kept_rows, dropped)``; ``dropped``
-    has (axis, coordinate, null_values) for lines, (lat, lon, null_values)
-    for cells, where null_values counts the NULL measure values dropped.
+    when it has every expected row and no NULL measure. The kept rows come from
+    window counts - one exchange per pass (by latitude, then by longitude) - and
+    form a complete rectangle, the dense grid itself. Axis sizes are scalar
+    subqueries. Returns ``(kept_rows, dropped)``; ``dropped`` has (axis,
+    coordinate, null_values) for lines, (lat, lon, null_values) for cells,
+    where null_values counts the NULL measure values dropped; it is computed
+    only when used.
     """
     width = F.lit(len(measures))
     g = monthly.withColumn("_nulls", _null_measures(measures))
     n_time = g.select(F.countDistinct("time")).scalar()
+    rows = F.count(F.lit(1))
     if scope == "cell":
-        per_cell = (g.groupBy("lat", "lon")
-                    .agg(F.count("*").alias("_present"), F.sum("_nulls").alias("_null_cells"))
-                    .withColumn("null_values", F.col("_null_cells") + width * (n_time - F.col("_present"))))
-        bad = per_cell.filter(F.col("null_values") > 0)
-        kept = g.join(bad.select("lat", "lon"), ["lat", "lon"], "left_anti").drop("_nulls")
-        return kept, bad.select("lat", "lon", "null_values")
+        cell = Window.partitionBy("lat", "lon")
+        flagged = g.withColumn("_missing", F.sum("_nulls").over(cell) + width * (n_time - rows.over(cell)))
+        kept = flagged.filter(F.col("_missing") == 0).drop("_nulls", "_missing")
+        dropped = (flagged.filter(F.col("_missing") > 0).groupBy("lat", "lon")
+                   .agg(F.first("_missing").cast("long").alias("null_values")))
+        return kept, dropped
     if scope != "line":
         raise ValueError(f"unknown cleaning scope {scope!r}")
 
     n_lon = g.select(F.countDistinct("lon")).scalar()
-    per_lat = (g.groupBy("lat")
-               .agg(F.count("*").alias("_present"), F.sum("_nulls").alias("_null_cells"))
-               .withColumn("null_values", F.col("_null_cells") + width * (n_time * n_lon - F.col("_present"))))
-    bad_lats = per_lat.filter(F.col("null_values") > 0)
-    remaining = g.join(bad_lats.select("lat"), "lat", "left_anti")
+    by_lat = Window.partitionBy("lat")
+    lat_pass = g.withColumn("_missing", F.sum("_nulls").over(by_lat) + width * (n_time * n_lon - rows.over(by_lat)))
+    remaining = lat_pass.filter(F.col("_missing") == 0).drop("_missing")
 
     # Longitude pass on what remains: time and longitude axes are unchanged,
     # the latitude axis is now the kept latitudes.
-    n_kept_lat = per_lat.filter(F.col("null_values") == 0).select(F.count("*")).scalar()
+    n_kept_lat = remaining.select(F.countDistinct("lat")).scalar()
+    by_lon = Window.partitionBy("lon")
+    lon_pass = remaining.withColumn(
+        "_missing", F.sum("_nulls").over(by_lon) + width * (n_time * n_kept_lat - rows.over(by_lon)))
+    kept = lon_pass.filter(F.col("_missing") == 0).drop("_nulls", "_missing")
+
+    bad_lats = (lat_pass.filter(F.col("_missing") > 0).groupBy("lat")
+                .agg(F.first("_missing").alias("null_values")))
     per_lon = (g.select("lon").distinct()
-               .join(remaining.groupBy("lon").agg(F.count("*").alias("_present"),
-                                                  F.sum("_nulls").alias("_null_cells")), "lon", "left")
+               .join(remaining.groupBy("lon").agg(rows.alias("_present"), F.sum("_nulls").alias("_null_cells")),
+                     "lon", "left")
                .withColumn("null_values", F.coalesce(F.col("_null_cells"), F.lit(0))
                            + width * (n_time * n_kept_lat - F.coalesce(F.col("_present"), F.lit(0)))))
     bad_lons = per_lon.filter(F.col("null_values") > 0)
-    kept = remaining.join(bad_lons.select("lon"), "lon", "left_anti").drop("_nulls")
     dropped = (bad_lats.select(F.lit("lat").alias("axis"), F.col("lat").alias("coordinate"),
                                F.col("null_values").cast("long").alias("null_values"))
                .unionByName(bad_lons.select(F.lit("lon").alias("axis"), F.col("lon").alias("coordinate"),

@@ -1,5 +1,7 @@
 """Physical plan checks: pushdown, pruning, no Python in the hot path, one exchange per cell window."""
 
+import re
+
 from agrocube.plans import climate as C
 from agrocube.plans import solar as S
 from agrocube.sources.grids import read_climate_hourly, table_path
@@ -23,13 +25,18 @@ def test_no_python_in_plans(spark, sf0001):
         assert "PythonUDF" not in plan and "EvalPython" not in plan
 
 
-def test_cell_windows_share_one_exchange(spark, sf0001):
+def test_cell_windows_reuse_the_cleaning_exchange(spark, sf0001):
     monthly = C.materialized_monthly(C._hourly(spark, sf0001))
     kept, _ = C.clean_grid(monthly)
-    features = C.climate_features(kept)
-    plan = plan_of(features)
-    window_part = plan.split("SortMergeJoin")[0].split("BroadcastHashJoin")[0]
-    assert window_part.count("Exchange hashpartitioning(") <= 1
+    plan = plan_of(C.climate_features(kept))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    on_cell_axes = [e for e in exchanges if re.search(r"hashpartitioning\([^,]*(lat|lon)#\d+\)*, \d+\)", e)]
+    both = [e for e in exchanges if "lat#" in e and "lon#" in e and "time#" not in e]
+    # latitude pass, longitude pass and the kept-latitude count subquery (which
+    # repeats the latitude pass); the per-cell windows reuse the longitude
+    # partitioning instead of adding an exchange
+    assert len(on_cell_axes) <= 4, on_cell_axes
+    assert not both, both
 
 
 def test_reading_merge_pre_aggregates_before_shuffle(spark, sf0001):
