@@ -77,9 +77,10 @@ def clean_grid(monthly: DataFrame, scope: str = "line",
     window counts - one exchange per pass (by latitude, then by longitude) - and
     form a complete rectangle, the dense grid itself. Axis sizes are scalar
     subqueries. Returns ``(kept_rows, dropped)``; ``dropped`` has (axis,
-    coordinate, null_values) for lines, (lat, lon, null_values) for cells,
-    where null_values counts the NULL measure values dropped; it is computed
-    only when used.
+    coordinate, null_values) for lines, and (lat, lon, null_values) for the
+    cells of the table that were dropped, where null_values counts the NULL
+    measure values dropped (an absent row counting all of them); it is
+    computed only when used.
     """
     width = F.lit(len(measures))
     g = monthly.withColumn("_nulls", _null_measures(measures))

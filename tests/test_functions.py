@@ -208,3 +208,47 @@ def test_index_keys_give_each_block_its_own_cell(spark):
     # Rounding half to even on the stored doubles can send two blocks to one cell.
     assert by_round == sorted((lat, round(lat * 10) / 10) for lat in (47.05, 47.15, 47.25))
     assert len({t for _, t in by_round}) < 3
+
+
+def _brute_clean(rows, times, lats, lons):
+    """Dense grid in Python: drop latitudes with any missing value, then longitudes."""
+    cell = {(t, a, o): v for t, a, o, v in rows}
+    missing = {k: 5 if k not in cell else sum(x is None for x in cell[k])
+               for k in [(t, a, o) for t in times for a in lats for o in lons]}
+    bad_lat = {a: sum(missing[(t, a, o)] for t in times for o in lons) for a in lats}
+    bad_lat = {a: n for a, n in bad_lat.items() if n > 0}
+    kept_lats = [a for a in lats if a not in bad_lat]
+    bad_lon = {o: sum(missing[(t, a, o)] for t in times for a in kept_lats) for o in lons}
+    bad_lon = {o: n for o, n in bad_lon.items() if n > 0}
+    kept = {(t, a, o) for t in times for a in kept_lats for o in lons if o not in bad_lon}
+    dropped = {("lat", a, n) for a, n in bad_lat.items()} | {("lon", o, n) for o, n in bad_lon.items()}
+    return kept, dropped
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 2), st.integers(0, 2),
+                          st.lists(st.one_of(st.none(), st.floats(0, 1)), min_size=5, max_size=5)),
+                min_size=1, max_size=27, unique_by=lambda r: r[:3]))
+def test_line_cleaning_matches_dense_grid(spark, cells):
+    from agrocube.plans.climate import clean_grid
+    rows = [(ts(2025, t + 1, 28), 47.0 + a / 10, 5.0 + o / 10, tuple(v)) for t, a, o, v in cells]
+    times = sorted({r[0] for r in rows})
+    lats = sorted({r[1] for r in rows})
+    lons = sorted({r[2] for r in rows})
+    df = spark.createDataFrame([(t, a, o, *v) for t, a, o, v in rows],
+                               "time timestamp_ntz, lat double, lon double, Temp double, SoilTemp_L1 double, "
+                               "SoilTemp_L2 double, SWVL1 double, SWVL2 double")
+    kept, dropped = clean_grid(df)
+    want_kept, want_dropped = _brute_clean(rows, times, lats, lons)
+    assert {(r.time, r.lat, r.lon) for r in kept.collect()} == want_kept
+    assert {(r.axis, r.coordinate, r.null_values) for r in dropped.collect()} == want_dropped
+
+    cell = {(t, a, o): v for t, a, o, v in rows}
+    bad_cells = {(a, o): sum(5 if (t, a, o) not in cell else sum(x is None for x in cell[(t, a, o)])
+                             for t in times) for a in lats for o in lons}
+    kept_cells, dropped_cells = clean_grid(df, scope="cell")
+    assert {(r.time, r.lat, r.lon) for r in kept_cells.collect()} == {
+        (t, a, o) for t in times for (a, o), n in bad_cells.items() if n == 0}
+    present = {(a, o) for _, a, o, _ in rows}
+    assert {(r.lat, r.lon, r.null_values) for r in dropped_cells.collect()} == {
+        (a, o, n) for (a, o), n in bad_cells.items() if n > 0 and (a, o) in present}
