@@ -229,7 +229,7 @@ def _brute_clean(rows, times, lats, lons):
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 2), st.integers(0, 2),
                           st.lists(st.one_of(st.none(), st.floats(0, 1)), min_size=5, max_size=5)),
                 min_size=1, max_size=27, unique_by=lambda r: r[:3]))
-def test_line_cleaning_matches_dense_grid(spark, cells):
+def test_cleaning_matches_dense_grid(spark, cells):
     from agrocube.plans.climate import clean_grid
     rows = [(ts(2025, t + 1, 28), 47.0 + a / 10, 5.0 + o / 10, tuple(v)) for t, a, o, v in cells]
     times = sorted({r[0] for r in rows})
