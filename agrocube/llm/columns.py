@@ -38,3 +38,15 @@ def settled(df: DataFrame, name: str) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_join(rows: DataFrame, facts: DataFrame, keys: list[str], spread_by: str, how: str = "inner",
+                shares: int = 16) -> DataFrame:
+    """Join ``rows`` with ``facts`` (one row per key) when one key may hold a large part of ``rows``.
+
+    The rows of a key are dealt to ``shares`` tasks by a hash of ``spread_by``, and
+    each fact is sent to all of them.
+    """
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(spread_by), F.lit(shares)))
+    copied = facts.withColumn("_share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))))
+    return dealt.join(copied, [*keys, "_share"], how).drop("_share")
