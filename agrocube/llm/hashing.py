@@ -72,16 +72,20 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return raw, np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of stretches of ``values`` (small non-negative integers), equal for equal stretches anywhere."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    terms = values.astype(np.uint64)
+    terms += np.uint64(1)
+    terms *= _power_table(_BASE, len(values))
+    np.cumsum(terms, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(values) + 1)[starts])
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all rows, and the len + 1 offsets of each row's words."""
     raw, starts, ends = word_spans(texts)
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    terms = _LOWER[raw].astype(np.uint64)
-    terms += np.uint64(1)
-    terms *= _power_table(_BASE, len(raw))
-    np.cumsum(terms, out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(raw))[starts])
-    return hashes, np.searchsorted(starts, text_bytes(texts)[1])
+    return span_hashes(_LOWER[raw], starts, ends), np.searchsorted(starts, text_bytes(texts)[1])
 
 
 def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:

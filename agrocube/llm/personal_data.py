@@ -163,3 +163,18 @@ def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda x: x["strict"] & (x["kind"] == kind))).cast("long")
     return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in KINDS),
                         F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def redact_documents(docs: DataFrame, text_col: str = "text", trust: Trust = Trust()) -> DataFrame:
+    """``docs`` with the personal data in their texts replaced by its kind, such as ``<email>``.
+
+    All rows and columns stay; a null text stays null. Texts are recognised by
+    their content, so ids may be missing or repeated.
+    """
+    key = F.struct(F.xxhash64(text_col), F.xxhash64(F.lit(1), text_col), F.char_length(text_col))
+    spans = (find_personal_data(docs.select(key.alias("key"), text_col), "key", text_col, trust)
+             .where(F.size("spans") > 0).dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("key"), "spans"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key")).join(spans, "key", "left")
+    text = F.col("row").getField(text_col)
+    return rows.select(*(F.when(F.col("spans").isNull(), text).otherwise(redact(text, F.col("spans"))).alias(c)
+                         if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns))
