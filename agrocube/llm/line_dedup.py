@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrocube.llm.columns import SPACES, lower_ascii, read_table
+from agrocube.llm.columns import SPACES, lower_ascii, read_table, spread_join
 
 
 def _lines(text: Column) -> Column:
@@ -42,7 +42,8 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .agg(F.min("id").alias("keeper"), F.max("id").alias("last"), F.count_if(F.col("id").isNull()).alias("unnamed"))
               .where((F.col("keeper") < F.col("last")) | ((F.col("unnamed") > 0) & F.col("keeper").isNotNull()))
               .select("h1", "h2", "keeper"))
-    dropped = (keys.join(shared, ["h1", "h2"])
+    # A line can stand in a large part of all documents, so its rows are dealt out.
+    dropped = (spread_join(keys, shared, ["h1", "h2"], "id")
                .where(~F.col("id").eqNullSafe(F.col("keeper")))
                .groupBy(F.col("id").alias("drop_id")).agg(F.collect_set("pos").alias("drop_at")))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), _lines(F.col(text_col)).alias("lines"))
