@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrocube.llm.columns import fold, read_table
+from agrocube.llm.columns import fold, read_table, settled
 
 WINDOW = 4096
 # A row (score) for each text goes to 1 - this share at the extremes, never to 0 or 1.
@@ -120,10 +120,17 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     return docs.withColumn(score_col, F.arrow_udf(rate, "double")(F.col(text_col).cast("string")))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text and quality of the documents to learn from: all labelled ones outside the held-out fold."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, max_per_class: int = 3000) -> DataFrame:
+    """Text and quality of labelled documents to learn from, none of them in the held-out fold.
+
+    At most ``max_per_class`` labels of each class are drawn, by a hash of the id and
+    before any text is read, so that the sample costs one scan of the documents.
+    """
     known = labels.where(fold(F.col("doc_id"), 5) != 0).select(F.col("doc_id").alias("known_id"), "quality")
-    return docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("known_id")).select("text", "quality")
+    draw = lambda label: known.where(F.col("quality") == label).orderBy(F.xxhash64("known_id"), "known_id").limit(max_per_class)
+    drawn = F.broadcast(draw(1).union(draw(0)))
+    return settled(docs.select("doc_id", "text").join(drawn, F.col("doc_id") == F.col("known_id")).select("text", "quality"),
+                   "labelled_texts")
 
 
 def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
