@@ -8,16 +8,12 @@ of texts are cut and hashed on their byte buffers, without Python strings.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# An odd 64-bit base has an inverse modulo 2**64, which lets one running sum
-# serve every word of a buffer.
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = np.uint64(0x9E3779B97F4A7C15)
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -25,13 +21,9 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-@lru_cache(maxsize=2)
-def _powers(base: int, size: int) -> np.ndarray:
-    return np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, base, np.uint64)]))
-
-
-def _power_table(base: int, size: int) -> np.ndarray:
-    return _powers(base, 1 << max(16, int(size).bit_length()))[:size]
+def powers(size: int) -> np.ndarray:
+    """The first ``size`` powers of the hash base, modulo 2**64."""
+    return np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(max(size, 1) - 1, BASE)]))[:size]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -73,13 +65,29 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of stretches of ``values`` (small non-negative integers), equal for equal stretches anywhere."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    terms = values.astype(np.uint64)
-    terms += np.uint64(1)
-    terms *= _power_table(_BASE, len(values))
-    np.cumsum(terms, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(values) + 1)[starts])
+    """Hashes of stretches of ``values`` (small non-negative integers), equal for equal stretches anywhere.
+
+    All stretches advance together by one value per step; what exceeds 64 values
+    is added for each long stretch at once.
+    """
+    lengths = ends - starts
+    order = np.argsort(-lengths, kind="stable")
+    first, lengths = starts[order], lengths[order]
+    hashes = np.zeros(len(order), np.uint64)
+    for step, live in enumerate(np.searchsorted(-lengths, -np.arange(64), side="left").tolist()):
+        if not live:
+            break
+        part = hashes[:live]
+        part *= BASE
+        part += values[first[:live] + step]
+        part += np.uint64(1)
+    for row in range(int(np.searchsorted(-lengths, -64, side="left"))):
+        rest = values[first[row] + 64:first[row] + lengths[row]].astype(np.uint64) + np.uint64(1)
+        factors = powers(len(rest) + 1)
+        hashes[row] = (np.append(rest[::-1], hashes[row]) * factors).sum(dtype=np.uint64)
+    out = np.empty_like(hashes)
+    out[order] = mix(hashes)
+    return out
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

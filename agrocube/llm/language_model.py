@@ -73,7 +73,7 @@ class _Slice:
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     part, number = TaskContext.get().partitionId(), 0
     for batch in batches:
-        for rows in text_slices(batch, 2, 8 << 20):
+        for rows in text_slices(batch, 2):
             yield f"{part}-{number}", rows
             number += 1
 

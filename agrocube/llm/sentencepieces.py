@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrocube.llm.columns import read_table
-from agrocube.llm.hashing import _BASE, _INVERSE, _power_table, mix, span_hashes, text_slices
+from agrocube.llm.hashing import BASE, mix, powers, span_hashes, text_slices
 from agrocube.llm.wordpieces import IdCache
 
 SPACE = "▁"
@@ -99,14 +99,15 @@ class PieceCoder:
     def _encode_equal(self, units: np.ndarray) -> list[np.ndarray]:
         """Piece ids of units (rows of code points) of one length."""
         many, length = units.shape
-        sums = np.zeros((many, length + 1), np.uint64)
-        np.cumsum((units.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, length), axis=1, out=sums[:, 1:])
-        shift = _power_table(_INVERSE, length + 1)
+        prefix = np.zeros((many, length + 1), np.uint64)
+        for at in range(length):
+            prefix[:, at + 1] = prefix[:, at] * BASE + units[:, at] + np.uint64(1)
+        shift = powers(self.longest + 1)
         last = np.full((many, length + 1), -1, np.int64)
         back = np.zeros((many, length + 1), np.int64)
         for end in range(1, length + 1):
             starts = np.arange(max(0, end - self.longest), end)
-            piece = _places(self.keys, mix((sums[:, end, None] - sums[:, starts]) * shift[starts]).ravel()).reshape(many, -1)
+            piece = _places(self.keys, mix((prefix[:, end, None] - prefix[:, starts] * shift[end - starts]).ravel())).reshape(many, -1)
             row, column = np.nonzero(piece >= 0)
             ids, start = self.ids[piece[row, column]], starts[column]
             fits = start == 0
