@@ -33,11 +33,11 @@ def current_readings(hourly: DataFrame, measures: list[str] = CLIMATE_MEASURES,
              *[F.sum(m).alias(f"_sum_{m}") for m in measures],
              *[F.count(m).alias(f"_n_{m}") for m in measures])
     )
-    payload = F.struct("received_at", "expver",
-                       *[f"_sum_{m}" for m in measures], *[f"_n_{m}" for m in measures])
-    latest = (per_delivery.groupBy(*key)
-              .agg(F.max_by(payload, "received_at").alias("_latest"))
-              .select(*key, "_latest.*"))
+    # One aggregate per column: numbers then stay in hash aggregation, and
+    # columns that nobody reads are pruned.
+    newest = ["expver", *[f"_sum_{m}" for m in measures], *[f"_n_{m}" for m in measures]]
+    latest = per_delivery.groupBy(*key).agg(
+        *[F.max_by(c, "received_at").alias(c) for c in newest], F.max("received_at").alias("received_at"))
     return latest.select(
         *key, "expver", "received_at",
         *[F.try_divide(F.col(f"_sum_{m}"), F.col(f"_n_{m}")).alias(m) for m in measures])

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from ..functions.climate import (active_month, joint_suitability, kelvin_to_celsius,
                                  moisture_flags, monthly_gdd, thermal_flags)
-from ..operators.grid import DEFAULT_BOX, Box, resample_monthly, standardize_climate, subset_bbox
+from ..operators.grid import DEFAULT_BOX, Box, resample_monthly, small_side, standardize_climate, subset_bbox
 from ..operators.readings import current_readings
 from ..operators.series import (anomaly, backfill, cell_amplitude, cell_cv, cell_mean, cell_std,
                                 ordered_window, rolling_max_sum, step_gradient)
-from ..session import run_dir
+from ..session import table_dir
 from ..sources.grids import read_climate_hourly, table_path
 from ..sources.sinks import stored
 
@@ -69,14 +69,12 @@ def clean_grid(monthly: DataFrame, scope: str = "line",
 
     The dense grid is every distinct time x lat x lon; an absent row counts as
     missing in every measure. ``scope='line'`` drops each latitude holding any
-    missing value, then each longitude holding any on what remains.
+    missing value; what remains has no gap, so no longitude is ever dropped.
     ``scope='cell'`` drops only the cells (lat, lon) with a missing value.
 
     The dense grid is never materialised: a line (or cell) is complete exactly
-    when it has every expected row and no NULL measure. The kept rows come from
-    window counts - one exchange per pass (by latitude, then by longitude) - and
-    form a complete rectangle, the dense grid itself. Axis sizes are scalar
-    subqueries. Returns ``(kept_rows, dropped)``; ``dropped`` has (axis,
+    when it has every expected row and no NULL measure. Counts per latitude,
+    at most one row for each, decide which rows stay. Returns ``(kept_rows, dropped)``; ``dropped`` has (axis,
     coordinate, null_values) for lines, and (lat, lon, null_values) for the
     cells of the table that were dropped, where null_values counts the NULL
     measure values dropped (an absent row counting all of them); it is
@@ -96,31 +94,13 @@ def clean_grid(monthly: DataFrame, scope: str = "line",
     if scope != "line":
         raise ValueError(f"unknown cleaning scope {scope!r}")
 
+    # A latitude without a gap holds every longitude and month, so once the
+    # others are gone no longitude can have a gap either.
     n_lon = g.select(F.countDistinct("lon")).scalar()
-    by_lat = Window.partitionBy("lat")
-    lat_pass = g.withColumn("_missing", F.sum("_nulls").over(by_lat) + width * (n_time * n_lon - rows.over(by_lat)))
-    remaining = lat_pass.filter(F.col("_missing") == 0).drop("_missing")
-
-    # Longitude pass on what remains: time and longitude axes are unchanged,
-    # the latitude axis is now the kept latitudes.
-    n_kept_lat = remaining.select(F.countDistinct("lat")).scalar()
-    by_lon = Window.partitionBy("lon")
-    lon_pass = remaining.withColumn(
-        "_missing", F.sum("_nulls").over(by_lon) + width * (n_time * n_kept_lat - rows.over(by_lon)))
-    kept = lon_pass.filter(F.col("_missing") == 0).drop("_nulls", "_missing")
-
-    bad_lats = (lat_pass.filter(F.col("_missing") > 0).groupBy("lat")
-                .agg(F.first("_missing").alias("null_values")))
-    per_lon = (g.select("lon").distinct()
-               .join(remaining.groupBy("lon").agg(rows.alias("_present"), F.sum("_nulls").alias("_null_cells")),
-                     "lon", "left")
-               .withColumn("null_values", F.coalesce(F.col("_null_cells"), F.lit(0))
-                           + width * (n_time * n_kept_lat - F.coalesce(F.col("_present"), F.lit(0)))))
-    bad_lons = per_lon.filter(F.col("null_values") > 0)
-    dropped = (bad_lats.select(F.lit("lat").alias("axis"), F.col("lat").alias("coordinate"),
-                               F.col("null_values").cast("long").alias("null_values"))
-               .unionByName(bad_lons.select(F.lit("lon").alias("axis"), F.col("lon").alias("coordinate"),
-                                            F.col("null_values").cast("long").alias("null_values"))))
+    lines = small_side(g.groupBy("lat").agg((F.sum("_nulls") + width * (n_time * n_lon - rows)).cast("long").alias("null_values")))
+    kept = g.join(lines.filter("null_values = 0"), "lat", "left_semi").drop("_nulls")
+    dropped = (lines.filter("null_values > 0")
+               .select(F.lit("lat").alias("axis"), F.col("lat").alias("coordinate"), "null_values"))
     return kept, dropped
 
 
@@ -242,7 +222,7 @@ def annual_gdd_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def climate_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the climate feature table and store it (33 columns, in order)."""
     features = features_from_hourly(_hourly(spark, data_dir))
-    return stored(features, f"{run_dir(spark, 'climate_features')}/climate_features")
+    return stored(features, f"{table_dir(spark, 'climate_features')}/climate_features")
 
 
 def climate_features_backfilled_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.crops import is_missing, is_usable_number, light_level, parse_number, present
 from ..operators.grid import small_side
-from ..session import run_dir
+from ..session import table_dir
 from ..sources.crops import normalize_headers, scan_crop_parquet
 from ..sources.grids import table_path
 from ..sources.sinks import stored
@@ -124,14 +124,14 @@ def crop_value_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crop_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the quarantine report and the crop feature table beside it."""
-    out = run_dir(spark, "crop_features")
+    out = table_dir(spark, "crop_features")
     raw = _raw(spark, data_dir)
     stored(value_audit(raw), f"{out}/crop_value_audit")
     return stored(crop_features(raw), f"{out}/crop_features")
 
 
 def crop_features_keyed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "crop_features_keyed")
+    out = table_dir(spark, "crop_features_keyed")
     return stored(crop_features(_raw(spark, data_dir), keep_code=True), f"{out}/crop_features_keyed")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.coords import month_start, shift_days, snap
 from ..operators.audit import null_audit, null_total
 from ..operators.series import backfill
-from ..session import run_dir
+from ..session import table_dir
 from ..sources.sinks import stored
 from . import climate as climate_plan
 from . import solar as solar_plan
@@ -85,7 +85,7 @@ def _features(spark: SparkSession, data_dir: str, store: bool = False) -> tuple[
 def agro_climate_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both feature tables, join them from storage, store the matrix and
     its null audit (per column, and the row count with the total NULL count)."""
-    out = run_dir(spark, "agro_climate_matrix")
+    out = table_dir(spark, "agro_climate_matrix")
     solar, climate = _features(spark, data_dir, store=True)
     matrix = stored(agro_climate_matrix(solar, climate), f"{out}/matrix")
     audit = stored(null_audit(matrix), f"{out}/null_audit")
@@ -96,7 +96,7 @@ def agro_climate_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def agro_climate_matrix_same_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     solar, climate = _features(spark, data_dir, store=True)
     return stored(agro_climate_matrix(solar, climate, align="same_month"),
-                  f"{run_dir(spark, 'agro_climate_matrix_same_month')}/matrix")
+                  f"{table_dir(spark, 'agro_climate_matrix_same_month')}/matrix")
 
 
 def agro_climate_matrix_index_snap_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def matrix_key_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_null_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-column NULL counts of the matrix, stored with the total beside them."""
-    out = run_dir(spark, "matrix_null_audit")
+    out = table_dir(spark, "matrix_null_audit")
     audit = stored(null_audit(agro_climate_matrix(*_features(spark, data_dir))), f"{out}/null_audit")
     stored(null_total(audit), f"{out}/null_total")
     return audit

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.coords import half_up_cell, month_start
-from ..session import run_dir
+from ..session import path_exists, table_dir
 from ..sources.grids import read_crop_survey, table_path
 from ..sources.sinks import stored
 from . import crops as crops_plan
@@ -94,7 +94,7 @@ def presence_scores(model: PipelineModel, rows: DataFrame, feature_names: list[s
 # --------------------------------------------------------------------------- jobs
 
 def _training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], str]:
-    out = run_dir(spark, "crop_presence")
+    out = table_dir(spark, "crop_presence")
     matrix = matrix_plan.agro_climate_matrix(*matrix_plan._features(spark, data_dir))
     keyed = stored(crops_plan.crop_features(crops_plan._raw(spark, data_dir), keep_code=True),
                    f"{out}/crop_features_keyed")
@@ -112,7 +112,8 @@ def crop_presence_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crop_presence_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the survey with the model kept by an earlier run, or fit and keep one where there is none."""
     rows, names, out = _training(spark, data_dir)
-    model = fit_presence_model(rows, names)
-    model.write().overwrite().save(f"{out}/model")
+    if not path_exists(spark, f"{out}/model"):
+        fit_presence_model(rows, names).write().overwrite().save(f"{out}/model")
     return presence_scores(PipelineModel.load(f"{out}/model"), rows, names)

@@ -18,7 +18,7 @@ from ..functions.solar import (LIGHT_THRESHOLDS, daily_light_integral, daylength
 from ..operators.grid import DEFAULT_BOX, Box, coarsen, crop_to_footprint, subset_bbox
 from ..operators.series import (cell_amplitude, cell_mean, cell_peak_time, cell_std, cell_window,
                                 ordered_window, step_gradient)
-from ..session import run_dir
+from ..session import table_dir
 from ..sources.grids import read_par_monthly, scan_grid, table_path, PAR_MONTHLY_SCHEMA
 from ..sources.sinks import stored, write_compressed
 
@@ -111,7 +111,9 @@ def light_month_counts(cube: DataFrame, thresholds=LIGHT_THRESHOLDS) -> DataFram
 def _coarse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The block grid, computed once and checkpointed to the shared folder:
     the DLI crop and the reports refer to it several times."""
-    return coarse_grid(scan_par(spark, table_path(data_dir, "par_monthly"))).checkpoint()
+    # Exact repeats of a row count once; rows that differ in any column all count.
+    pixels = read_par_monthly(spark, table_path(data_dir, "par_monthly")).distinct().select("time", "lat", "lon", "PAR")
+    return coarse_grid(pixels).checkpoint()
 
 
 def par_monthly_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,14 +130,14 @@ def daylength_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dli_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the DLI cube and store it compressed."""
-    path = f"{run_dir(spark, 'dli_cube')}/dli_cube"
+    path = f"{table_dir(spark, 'dli_cube')}/dli_cube"
     write_compressed(dli_cube(_coarse(spark, data_dir)), path)
     return spark.read.parquet(path)
 
 
 def solar_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the DLI cube, then build and store the solar feature table from it."""
-    out = run_dir(spark, "solar_features")
+    out = table_dir(spark, "solar_features")
     write_compressed(dli_cube(_coarse(spark, data_dir)), f"{out}/dli_cube")
     cube = spark.read.parquet(f"{out}/dli_cube")
     return stored(solar_features(cube), f"{out}/solar_features")

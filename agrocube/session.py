@@ -63,6 +63,32 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def _place(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store Spark reads it from."""
+    place, files = _place(spark, path)
+    return files.exists(place)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    place, files = _place(spark, path)
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
+def table_dir(spark: SparkSession, job: str) -> str:
+    """Where ``job`` keeps its tables: below the folder in ``spark.agrocube.tables``.
+
+    There later runs replace or resume them and other jobs find them. Without
+    that setting every run gets a new folder.
+    """
+    place = spark.conf.get("spark.agrocube.tables", None)
+    return f"{place.rstrip('/')}/{job}" if place else run_dir(spark, job)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/agrocube/{job}/{uuid.uuid4().hex}"

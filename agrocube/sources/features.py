@@ -22,10 +22,16 @@ def scan_features(spark: SparkSession, path: str, time_columns: tuple[str, ...]
     except AnalysisException as err:
         if "NANOS" not in str(err).upper():
             raise
-    # Only nanosecond columns are affected by this setting; they fail to read without it.
+    # Only nanosecond columns are affected by this setting, and only while it is
+    # set can they be read: the rows are taken now and the setting put back.
+    before = spark.conf.get(NANOS_AS_LONG, "false")
     spark.conf.set(NANOS_AS_LONG, "true")
-    df = spark.read.parquet(path)
-    fixes = {c: F.timestamp_micros(F.floor(F.col(c) / F.lit(1000))).cast("timestamp_ntz")
-             for c in time_columns
-             if c in df.columns and isinstance(df.schema[c].dataType, T.LongType)}
-    return df.withColumns(fixes)
+    try:
+        df = spark.read.parquet(path)
+        # Counted from a stamp without a zone, so that the session's zone has no say.
+        stamp = "TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, cast(floor(`{0}` / 1000) AS decimal(18, 0)) / 1000000)"
+        fixes = {c: F.expr(stamp.format(c)) for c in time_columns
+                 if c in df.columns and isinstance(df.schema[c].dataType, T.LongType)}
+        return df.withColumns(fixes).checkpoint()
+    finally:
+        spark.conf.set(NANOS_AS_LONG, before)

@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.grid import small_side
 from ..operators.readings import current_readings
-from ..session import run_dir
+from ..session import table_dir as stored_dir
 from ..sources.grids import CLIMATE_HOURLY_SCHEMA, CLIMATE_MEASURES, nan_to_null, table_path
-from .ingest import _exists
-from .monthly import _overwrite_partitions, start_stream
+from .ingest import FILES_PER_BATCH, _exists
+from .monthly import _overwrite_partitions, start_stream, touched
 
 COLUMNS = [f.name for f in CLIMATE_HOURLY_SCHEMA.fields]
 _LOG_SCHEMA = T.StructType(CLIMATE_HOURLY_SCHEMA.fields + [T.StructField("day", T.StringType()),
@@ -43,17 +42,17 @@ class CurrentReadingsBatch:
         spark = batch.sparkSession
         rows = (batch.withColumns({c: nan_to_null(c) for c in CLIMATE_MEASURES})
                 .withColumns({"day": _day("valid_time"), "batch_id": F.lit(batch_id)}))
-        days = rows.select("day").distinct().checkpoint()
-        if days.isEmpty():
+        days = touched(rows, "day")
+        if not days:
             return
         _overwrite_partitions(rows, self.log_path, ["day", "batch_id"])
         log = (spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-               .join(small_side(days), "day", "left_semi").select(*COLUMNS))
+               .filter(F.col("day").isin(days)).select(*COLUMNS))
         current = current_readings(log).select(*COLUMNS).withColumn("day", _day("valid_time"))
         _overwrite_partitions(current, self.current_path, ["day"])
 
 
-def current_stream(spark: SparkSession, source: str, table_dir: str, files_per_batch: int | None = None):
+def current_stream(spark: SparkSession, source: str, table_dir: str, files_per_batch: int | None = FILES_PER_BATCH):
     return start_stream(spark, source, table_dir, CurrentReadingsBatch(table_dir), files_per_batch)
 
 
@@ -66,6 +65,6 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def climate_hourly_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into a stored current-readings table and return it."""
-    table_dir = run_dir(spark, "climate_hourly_current")
+    table_dir = stored_dir(spark, "climate_hourly_current")
     current_stream(spark, table_path(data_dir, "climate_hourly"), table_dir).awaitTermination()
     return read_current(spark, table_dir)

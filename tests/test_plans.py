@@ -25,18 +25,17 @@ def test_no_python_in_plans(spark, sf0001):
         assert "PythonUDF" not in plan and "EvalPython" not in plan
 
 
-def test_cell_windows_reuse_the_cleaning_exchange(spark, sf0001):
+def test_no_window_gathers_a_whole_line_of_the_grid(spark, sf0001):
     monthly = C.materialized_monthly(C._hourly(spark, sf0001))
     kept, _ = C.clean_grid(monthly)
     plan = plan_of(C.climate_features(kept))
-    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
-    on_cell_axes = [e for e in exchanges if re.search(r"hashpartitioning\([^,]*(lat|lon)#\d+\)*, \d+\)", e)]
-    both = [e for e in exchanges if "lat#" in e and "lon#" in e and "time#" not in e]
-    # latitude pass, longitude pass and the kept-latitude count subquery (which
-    # repeats the latitude pass); the per-cell windows reuse the longitude
-    # partitioning instead of adding an exchange
-    assert len(on_cell_axes) <= 4, on_cell_axes
-    assert not both, both
+    windows = re.findall(r"windowspecdefinition\((\w+)#\d+, (\w+)#", plan)
+    assert windows and all(set(keys) == {"lat", "lon"} for keys in windows), windows
+
+
+def test_monthly_means_use_hash_aggregation_only(spark, sf0001):
+    plan = plan_of(C.monthly_means(read_climate_hourly(spark, table_path(sf0001, "climate_hourly"))))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
 def test_reading_merge_pre_aggregates_before_shuffle(spark, sf0001):
