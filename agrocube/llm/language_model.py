@@ -203,7 +203,7 @@ def fit_mixture(context: np.ndarray, pair: np.ndarray, word: np.ndarray, times:
         share *= times / np.maximum(share.sum(axis=0), 1e-300)
         sums = np.stack([np.bincount(group, s, ranges) for s in share], axis=1)
         # A few imagined tokens keep rare ranges near the start and every weight above zero.
-        sums += 3 * np.where(np.arange(ranges)[:, None] == 0, [[0.0, 0.8, 0.2]], [[0.4, 0.5, 0.1]])
+        sums = sums + 3 * np.where(np.arange(ranges)[:, None] == 0, [[0.0, 0.8, 0.2]], [[0.4, 0.5, 0.1]])
         new = sums / sums.sum(axis=1, keepdims=True)
         moved, weights = np.abs(new - weights).max(), new
         if moved < 1e-6:
