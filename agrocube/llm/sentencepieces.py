@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrocube.llm.columns import read_table
+from agrocube.llm.columns import read_table, settled
 from agrocube.llm.hashing import BASE, mix, powers, span_hashes, text_slices
 from agrocube.llm.wordpieces import IdCache
 
@@ -61,7 +61,7 @@ class PieceCoder:
         self.joined = np.unique(codes[inner].astype(np.uint64) << np.uint64(32) | codes[inner + 1])
         self.pairs = np.zeros(0, np.int64)
         self.apart = np.zeros(0, bool)
-        self.cache = IdCache()
+        self.cache = IdCache(max_units=800_000)
         surface = [b"" if model.is_control(i) else bytes([int(self.text[i][3:5], 16)]) if model.is_byte(i)
                    else " ⁇ ".encode() if model.is_unknown(i) else self.text[i].replace(SPACE, " ").encode() for i in every]
         self.surface = np.frombuffer(b"".join(surface), np.uint8)
@@ -127,7 +127,7 @@ class PieceCoder:
         lengths = ends - starts
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
-            for part in np.array_split(rows, -(-len(rows) * int(length) // 400_000)):
+            for part in np.array_split(rows, -(-len(rows) * int(length) // 100_000)):
                 units = codes[starts[part][:, None] + np.arange(length)]
                 if length == 1:
                     known = _places(self.keys, span_hashes(units.ravel(), np.arange(len(part)), np.arange(len(part)) + 1))
@@ -190,7 +190,7 @@ def encode_pieces(text: Column, model: str | None = None) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = piece_coder(_path(model))
         for texts in batches:
-            found = [ids for rows in text_slices(pa.record_batch([texts], ["text"]), 0, 2 << 20)
+            found = [ids for rows in text_slices(pa.record_batch([texts], ["text"]), 0, 1 << 20)
                      for ids in coder.encode([t or "" for t in rows.column(0).to_pylist()])]
             ends = np.concatenate([[0], np.cumsum([len(f) for f in found], dtype=np.int64)]).astype(np.int32)
             flat = np.concatenate(found).astype(np.int32) if found else np.zeros(0, np.int32)
@@ -209,7 +209,10 @@ def decode_pieces(ids: Column, model: str | None = None) -> Column:
 
 def piece_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as piece ids, and whether decoding them gives back its text."""
-    docs: DataFrame = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = docs.withColumn("piece_ids", encode_pieces(F.col("text")))
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", text.alias("text"), F.sha2(F.translate(text, SPACE, " "), 256).alias("text_sha256"))
+    # Stored in between, so that encoding and decoding do not hold their workers' memory at the same time.
+    coded = settled(docs.select("doc_id", "text_sha256", encode_pieces(F.col("text")).alias("piece_ids")), "piece_ids")
     return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
-                        (decode_pieces(F.col("piece_ids")) == F.translate("text", SPACE, " ")).alias("restored"))
+                        (F.sha2(decode_pieces(F.col("piece_ids")), 256) == F.col("text_sha256")).alias("restored"))

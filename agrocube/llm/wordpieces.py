@@ -29,7 +29,7 @@ class IdCache:
     def clear(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.starts = np.zeros(0, np.int64)
-        self.sizes = np.zeros(0, np.int64)
+        self.sizes = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, encoded: list[np.ndarray]) -> None:
@@ -40,7 +40,7 @@ class IdCache:
         order = np.argsort(known, kind="stable")
         self.known = known[order]
         self.starts = np.concatenate([self.starts, starts])[order]
-        self.sizes = np.concatenate([self.sizes, sizes])[order]
+        self.sizes = np.concatenate([self.sizes, sizes.astype(np.int32)])[order]
 
     def ids_of(self, hashes: np.ndarray, encode: Callable[[np.ndarray], list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all units one after another, and the len + 1 offsets of the units.
@@ -59,7 +59,7 @@ class IdCache:
             self._learn(unique[new], encode(first[new]))
             at = np.searchsorted(self.known, unique)
         sizes, starts = self.sizes[at][inverse], self.starts[at][inverse]
-        stops = np.cumsum(sizes)
+        stops = np.cumsum(sizes, dtype=np.int64)
         ids = self.ids[np.arange(stops[-1]) + np.repeat(starts - (stops - sizes), sizes)]
         return ids, np.concatenate([[0], stops])
 
