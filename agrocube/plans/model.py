@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.coords import half_up_cell, month_start
+from ..operators.grid import small_side
 from ..session import path_exists, table_dir
+from ..sources.crops import normalize_headers
 from ..sources.grids import read_crop_survey, table_path
 from ..sources.sinks import stored
 from . import crops as crops_plan
@@ -30,6 +32,8 @@ from . import matrix as matrix_plan
 MATRIX_FEATURES = [c for c in matrix_plan.MATRIX_COLUMNS if c not in ("time", "Solar_Regime")]
 TEXT_FEATURES = ["dep", "depr"]
 MISSING_VALUE = -9999.0
+# Why a survey record cannot be used, in the order in which the reasons are tried.
+UNUSED_REASONS = ["no_coordinates", "unknown_crop", "unusable_crop", "no_features"]
 
 
 def training_rows(survey: DataFrame, matrix: DataFrame, crops_keyed: DataFrame) -> DataFrame:
@@ -44,6 +48,28 @@ def training_rows(survey: DataFrame, matrix: DataFrame, crops_keyed: DataFrame)
             .join(crops_keyed, "ecoportcode", "inner"))
 
 
+def unused_records(survey: DataFrame, matrix: DataFrame, crops: DataFrame, crops_keyed: DataFrame) -> DataFrame:
+    """Survey records without any training row, each with the first reason that applies.
+
+    ``crops`` is the whole catalogue, ``crops_keyed`` the crops with usable features.
+    """
+    code = F.trim(F.col("ecoportcode")).alias("ecoportcode")
+    usable = crops_keyed.select("ecoportcode").distinct().withColumn("usable", F.lit(True))
+    codes = small_side(crops.select(code).distinct().withColumn("known", F.lit(True)).join(usable, "ecoportcode", "left"))
+    cells = matrix.select("time", "lat", "lon").distinct().withColumn("covered", F.lit(True))
+    located = ~(F.col("lat").isNull() | F.col("lon").isNull() | F.isnan("lat") | F.isnan("lon"))
+    records = survey.select(
+        "survey_id", located.alias("located"), month_start("surveyed_at").alias("time"),
+        F.when(located, half_up_cell("lat")).alias("lat"), F.when(located, half_up_cell("lon")).alias("lon"),
+        F.trim(F.col("crop_code")).alias("ecoportcode"))
+    step = (F.when(~F.col("located"), 0).when(F.col("known").isNull(), 1).when(F.col("usable").isNull(), 2)
+            .when(F.col("covered").isNull(), 3).otherwise(len(UNUSED_REASONS)))
+    return (records.join(codes, "ecoportcode", "left").join(cells, ["time", "lat", "lon"], "left")
+            .groupBy("survey_id").agg(F.min(step).alias("first"), F.max(step).alias("last"))
+            .filter(F.col("last") < len(UNUSED_REASONS))
+            .select("survey_id", F.element_at(F.array(*map(F.lit, UNUSED_REASONS)), F.col("first") + 1).alias("reason")))
+
+
 def crop_feature_names(crops_keyed: DataFrame) -> list[str]:
     return [c for c in crops_keyed.columns if c != "ecoportcode"]
 
@@ -117,3 +143,11 @@ def crop_presence_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     if not path_exists(spark, f"{out}/model"):
         fit_presence_model(rows, names).write().overwrite().save(f"{out}/model")
     return presence_scores(PipelineModel.load(f"{out}/model"), rows, names)
+
+
+def crop_survey_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey records that the model cannot learn from, so that lost training data is seen."""
+    raw = crops_plan._raw(spark, data_dir)
+    matrix = matrix_plan.agro_climate_matrix(*matrix_plan._features(spark, data_dir))
+    survey = read_crop_survey(spark, table_path(data_dir, "crop_survey"))
+    return unused_records(survey, matrix, normalize_headers(raw), crops_plan.crop_features(raw, keep_code=True))
