@@ -21,6 +21,7 @@ from ..operators.readings import current_readings
 from ..operators.series import (anomaly, backfill, cell_amplitude, cell_cv, cell_mean, cell_std,
                                 ordered_window, rolling_max_sum, step_gradient)
 from ..session import table_dir
+from ..sources.features import published_features
 from ..sources.grids import read_climate_hourly, table_path
 from ..sources.sinks import stored
 
@@ -207,6 +208,12 @@ def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_climate_hourly(spark, table_path(data_dir, "climate_hourly"))
 
 
+def climate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published climate features where there are any, else built from the readings."""
+    published = published_features(spark, "climate_features")
+    return features_from_hourly(_hourly(spark, data_dir)) if published is None else published
+
+
 def climate_hourly_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_readings(_hourly(spark, data_dir))
 
@@ -226,7 +233,7 @@ def climate_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def climate_features_backfilled_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backfill_gradients(features_from_hourly(_hourly(spark, data_dir)))
+    return backfill_gradients(climate_table(spark, data_dir))
 
 
 def climate_features_cell_scope_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,11 +250,11 @@ def dropped_climate_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def climate_extra_cell_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extra_cell_stats(features_from_hourly(_hourly(spark, data_dir)))
+    return extra_cell_stats(climate_table(spark, data_dir))
 
 
 def climate_map_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return map_layers(features_from_hourly(_hourly(spark, data_dir)))
+    return map_layers(climate_table(spark, data_dir))
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.crops import is_missing, is_usable_number, light_level, parse_number, present
 from ..operators.grid import small_side
 from ..session import table_dir
-from ..sources.crops import normalize_headers, scan_crop_parquet
+from ..sources.crops import normalize_headers, scan_crop_csv, scan_crop_parquet
 from ..sources.grids import table_path
 from ..sources.sinks import stored
 
@@ -111,7 +111,9 @@ def crop_features(raw: DataFrame, keep_code: bool = False) -> DataFrame:
 # --------------------------------------------------------------------------- jobs
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_crop_parquet(spark, table_path(data_dir, "crops_raw"))
+    """The catalogue: the CSV file that ``spark.agrocube.crop_catalogue`` names, or crops_raw.parquet."""
+    csv = spark.conf.get("spark.agrocube.crop_catalogue", None)
+    return scan_crop_csv(spark, csv) if csv else scan_crop_parquet(spark, table_path(data_dir, "crops_raw"))
 
 
 def crop_category_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from ..functions.coords import month_start, shift_days, snap
 from ..operators.audit import null_audit, null_total
 from ..operators.series import backfill
 from ..session import table_dir
+from ..sources.features import FEATURE_FOLDER, published_features
 from ..sources.sinks import stored
 from . import climate as climate_plan
 from . import solar as solar_plan
@@ -73,13 +74,16 @@ def key_collisions(matrix: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- jobs
 
 def _features(spark: SparkSession, data_dir: str, store: bool = False) -> tuple[DataFrame, DataFrame]:
-    if store:
+    if store and not spark.conf.get(FEATURE_FOLDER, None):
         return (solar_plan.solar_features_job(spark, data_dir),
                 climate_plan.climate_features_job(spark, data_dir))
-    cube = solar_plan.dli_cube(solar_plan._coarse(spark, data_dir))
-    solar = solar_plan.solar_features(cube)
-    climate = climate_plan.features_from_hourly(climate_plan._hourly(spark, data_dir))
-    return solar, climate
+    return solar_plan.solar_table(spark, data_dir), climate_plan.climate_table(spark, data_dir)
+
+
+def matrix_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published matrix where there is one, else joined from the feature tables."""
+    published = published_features(spark, "agro_climate_matrix")
+    return agro_climate_matrix(*_features(spark, data_dir)) if published is None else published
 
 
 def agro_climate_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,13 +109,13 @@ def agro_climate_matrix_index_snap_job(spark: SparkSession, data_dir: str) -> Da
 
 
 def matrix_key_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return key_collisions(agro_climate_matrix(*_features(spark, data_dir)))
+    return key_collisions(matrix_table(spark, data_dir))
 
 
 def matrix_null_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-column NULL counts of the matrix, stored with the total beside them."""
     out = table_dir(spark, "matrix_null_audit")
-    audit = stored(null_audit(agro_climate_matrix(*_features(spark, data_dir))), f"{out}/null_audit")
+    audit = stored(null_audit(matrix_table(spark, data_dir)), f"{out}/null_audit")
     stored(null_total(audit), f"{out}/null_total")
     return audit
 

@@ -121,7 +121,7 @@ def presence_scores(model: PipelineModel, rows: DataFrame, feature_names: list[s
 
 def _training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], str]:
     out = table_dir(spark, "crop_presence")
-    matrix = matrix_plan.agro_climate_matrix(*matrix_plan._features(spark, data_dir))
+    matrix = matrix_plan.matrix_table(spark, data_dir)
     keyed = stored(crops_plan.crop_features(crops_plan._raw(spark, data_dir), keep_code=True),
                    f"{out}/crop_features_keyed")
     survey = read_crop_survey(spark, table_path(data_dir, "crop_survey"))
@@ -148,6 +148,6 @@ def crop_presence_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def crop_survey_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey records that the model cannot learn from, so that lost training data is seen."""
     raw = crops_plan._raw(spark, data_dir)
-    matrix = matrix_plan.agro_climate_matrix(*matrix_plan._features(spark, data_dir))
+    matrix = matrix_plan.matrix_table(spark, data_dir)
     survey = read_crop_survey(spark, table_path(data_dir, "crop_survey"))
     return unused_records(survey, matrix, normalize_headers(raw), crops_plan.crop_features(raw, keep_code=True))

@@ -16,8 +16,8 @@ from ..operators.audit import null_audit
 from ..operators.grid import step_index
 from . import climate as climate_plan
 from . import solar as solar_plan
-from .climate import backfill_gradients, features_from_hourly
-from .solar import daylength_table, dli_cube, dli_grid, light_month_counts, solar_features
+from .climate import backfill_gradients, climate_table
+from .solar import daylength_table, dli_cube, dli_grid, light_month_counts, solar_table
 
 
 def _earliest_by(value: F.Column, time: str = "time", largest: bool = True) -> F.Column:
@@ -191,10 +191,6 @@ def _curve(spark, data_dir):
     return regional_curve(_cube(spark, data_dir), "DLI", "mean_dli")
 
 
-def _climate(spark, data_dir):
-    return features_from_hourly(climate_plan._hourly(spark, data_dir))
-
-
 def dli_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dli_summary(_coarse(spark, data_dir))
 
@@ -220,7 +216,7 @@ def light_suitability_summary_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def solar_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return solar_ranges(solar_features(_cube(spark, data_dir)))
+    return solar_ranges(solar_table(spark, data_dir))
 
 
 def photoperiod_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,59 +233,59 @@ def solar_grid_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def solar_null_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return null_audit(solar_features(_cube(spark, data_dir)))
+    return null_audit(solar_table(spark, data_dir))
 
 
 def solar_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return solar_preview(solar_features(_cube(spark, data_dir)))
+    return solar_preview(solar_table(spark, data_dir))
 
 
 def climate_grid_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return climate_grid_profile(_climate(spark, data_dir))
+    return climate_grid_profile(climate_table(spark, data_dir))
 
 
 def temperature_regime_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return temperature_regime(_climate(spark, data_dir))
+    return temperature_regime(climate_table(spark, data_dir))
 
 
 def growing_season_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return growing_season_summary(_climate(spark, data_dir))
+    return growing_season_summary(climate_table(spark, data_dir))
 
 
 def seasonal_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonal_transitions(_climate(spark, data_dir))
+    return seasonal_transitions(climate_table(spark, data_dir))
 
 
 def heat_stress_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stress_summary(_climate(spark, data_dir), "Heat_Stress")
+    return stress_summary(climate_table(spark, data_dir), "Heat_Stress")
 
 
 def cold_stress_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stress_summary(_climate(spark, data_dir), "Cold_Stress")
+    return stress_summary(climate_table(spark, data_dir), "Cold_Stress")
 
 
 def soil_moisture_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return soil_moisture_summary(_climate(spark, data_dir))
+    return soil_moisture_summary(climate_table(spark, data_dir))
 
 
 def drought_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drought_summary(_climate(spark, data_dir))
+    return drought_summary(climate_table(spark, data_dir))
 
 
 def soil_temperature_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return soil_temperature_summary(_climate(spark, data_dir))
+    return soil_temperature_summary(climate_table(spark, data_dir))
 
 
 def climate_stability_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return climate_stability_summary(_climate(spark, data_dir))
+    return climate_stability_summary(climate_table(spark, data_dir))
 
 
 def temperature_regional_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regional_curve(_climate(spark, data_dir), "Temp", "mean_temp")
+    return regional_curve(climate_table(spark, data_dir), "Temp", "mean_temp")
 
 
 def climate_null_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return null_audit(backfill_gradients(_climate(spark, data_dir)))
+    return null_audit(backfill_gradients(climate_table(spark, data_dir)))
 
 
 # --------------------------------------------------------------------------- reference SQL

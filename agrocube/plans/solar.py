@@ -19,6 +19,7 @@ from ..operators.grid import DEFAULT_BOX, Box, coarsen, crop_to_footprint, subse
 from ..operators.series import (cell_amplitude, cell_mean, cell_peak_time, cell_std, cell_window,
                                 ordered_window, step_gradient)
 from ..session import table_dir
+from ..sources.features import published_features
 from ..sources.grids import read_par_monthly, scan_grid, table_path, PAR_MONTHLY_SCHEMA
 from ..sources.sinks import stored, write_compressed
 
@@ -143,6 +144,12 @@ def solar_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(solar_features(cube), f"{out}/solar_features")
 
 
+def solar_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published solar features where there are any, else built from the sunlight pixels."""
+    published = published_features(spark, "solar_features")
+    return solar_features(dli_cube(_coarse(spark, data_dir))) if published is None else published
+
+
 def solar_map_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_layers(dli_cube(_coarse(spark, data_dir)))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+FEATURE_FOLDER = "spark.agrocube.features"
 
 
 def scan_features(spark: SparkSession, path: str, time_columns: tuple[str, ...] = ("time",)) -> DataFrame:
@@ -35,3 +36,9 @@ def scan_features(spark: SparkSession, path: str, time_columns: tuple[str, ...]
         return df.withColumns(fixes).checkpoint()
     finally:
         spark.conf.set(NANOS_AS_LONG, before)
+
+
+def published_features(spark: SparkSession, name: str) -> DataFrame | None:
+    """The table ``name`` in the folder that ``spark.agrocube.features`` names; None without that setting."""
+    folder = spark.conf.get(FEATURE_FOLDER, None)
+    return scan_features(spark, f"{folder.rstrip('/')}/{name}") if folder else None
