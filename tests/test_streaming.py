@@ -7,6 +7,7 @@ import tempfile
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from agrocube.plans import climate as C
 from agrocube.plans import solar as S
@@ -95,6 +96,23 @@ def test_ingest_quarantines_and_keeps_each_row_once(spark, sf0001):
     assert reasons == ["latitude out of range", "t2m out of range"]
 
 
+def test_ingest_batch_replayed_after_a_stop_adds_nothing(spark):
+    # Made-up readings: a valid one, one without a stamp and one too hot.
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ingest.CLIMATE_HOURLY_SCHEMA.fields)
+    blank = spark.createDataFrame([tuple([None] * len(ingest.COLUMNS))], columns).withColumns(
+        {"latitude": F.lit(50.0), "longitude": F.lit(8.0)})
+    stamped = blank.withColumn("valid_time", F.lit("2025-03-01").cast("timestamp_ntz"))
+    batch = stamped.union(blank).union(stamped.withColumn("t2m", F.lit(400.0))).checkpoint()
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    body = ingest.IngestBatch(f"{folder}/accepted", f"{folder}/quarantine")
+    body(stamped, 0)  # leaves the quarantine without any row
+    for _ in range(2):
+        body(batch, 1)
+    assert ingest.read_accepted(spark, folder).count() == 1
+    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{folder}/quarantine").collect())
+    assert reasons == ["missing valid_time", "t2m out of range"]
+
+
 def test_lateness_counts_match_sql(spark, sf001):
     got = ingest.climate_delivery_lateness_job(spark, sf001).toPandas()
     assert_same(got, duck(ingest.CLIMATE_DELIVERY_LATENESS_SQL, sf001))
