@@ -93,7 +93,8 @@ def _linked(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     column, owner = (np.cumsum(shared) - 1)[column[shared[column]]], owner[shared[column]]
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    # Each product is exact in float32; the comparison at the threshold needs float64.
+    common = np.zeros((len(sets), len(sets)), np.float64)
     for first in range(0, int(shared.sum()), _COLUMNS):
         a, b = np.searchsorted(column, [first, first + _COLUMNS])
         holds = np.zeros((len(sets), _COLUMNS), np.float32)

@@ -177,6 +177,20 @@ def test_near_duplicates_and_links(docs):
     assert found[5]["class_id"] == 4 and found[None]["class_id"] is None
 
 
+def test_links_at_exactly_the_threshold(spark):
+    rng = np.random.default_rng(5)
+    for k in rng.integers(1, 300, 200).tolist():
+        # 4k shared values of 5k in all, then one value more that only one set has.
+        both, left = np.arange(4 * k, dtype=np.uint64), int(rng.integers(0, k + 1))
+        one, two = np.append(both, np.arange(5000, 5000 + left)), np.append(both, np.arange(9000, 9000 + k - left))
+        assert near_dedup._linked([one.astype(np.uint64), two.astype(np.uint64)], 0.8)[0, 1]
+        assert not near_dedup._linked([one.astype(np.uint64), np.append(two, 9999).astype(np.uint64)], 0.8)[0, 1]
+    # 12 shared five-word runs of 15 in all, and 12 of 16.
+    near, far = (" ".join(f"{name}{i}" for i in range(16)) for name in "ab")
+    docs = spark.createDataFrame([(1, f"{near} w"), (2, f"{near} x y"), (3, f"{far} w"), (4, f"{far} x y z")], "doc_id long, text string")
+    assert {r["doc_id"]: r["n_links"] for r in near_dedup.near_duplicates(docs).collect()} == {1: 1, 2: 1, 3: 0, 4: 0}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("SELECT 100L, 101L"))
     assert {(r["node"], r["component"]) for r in connected_components(edges).collect()} == (
