@@ -38,11 +38,18 @@ _NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
 @dataclass(frozen=True)
 class Trust:
-    """How sure a context must be: its share of trusted values, how many of them, and how many rounds to spread."""
+    """How sure a context must be: its share of trusted values, how many of them, and how many rounds to spread.
+
+    ``doubt`` is what a value not yet trusted counts against a context, where a
+    trusted value of another kind counts 1. It is small, as most numbers of a
+    telling context may lack the strict form, but not 0: a few phone numbers among
+    many dates must not vouch for the dates.
+    """
 
     share: float = 0.9
     values: int = 5
     rounds: int = 2
+    doubt: float = 0.02
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -101,7 +108,8 @@ def _spread(spans: DataFrame, trust: Trust) -> DataFrame:
         # Seeds count in full, loose values by what the last round believed of them.
         weighed = edges.join(known, ["kind", "value"], "left").withColumn("weight", F.greatest("seed", F.coalesce("belief", F.lit(0.0))))
         # Loose values are judged against seeds of every kind: a context that all kinds share says nothing.
-        everyone = weighed.groupBy("context").agg(F.count("*").alias("all_values"))
+        everyone = weighed.groupBy("context").agg(
+            F.sum(F.col("weight") + trust.doubt * (1 - F.col("weight"))).alias("all_values"))
         contexts = (weighed.groupBy("kind", "context").agg(F.sum("weight").alias("trusted"))
                     .join(everyone, "context").where((F.col("trusted") >= trust.values) & (F.col("trusted") >= trust.share * F.col("all_values")))
                     .select("kind", "context", (F.col("trusted") / F.col("all_values")).alias("share")))

@@ -207,6 +207,17 @@ def test_context_finds_numbers_without_their_prefix(spark):
     assert found[101] == [] and [s["value"] for s in found[102]] == ["0001.2.3.4"]
 
 
+def test_context_finds_numbers_however_many_lack_their_prefix(spark):
+    # Made-up phone numbers and dates; a few phone numbers stand where mostly dates do.
+    for bare in (30, 90):
+        texts = ([f"call +1 (555) 555-{1000 + i}" for i in range(30)] + [f"call 555 123 {1000 + i}" for i in range(bare)]
+                 + [f"since +1 (555) 777-{1000 + i}" for i in range(6)]
+                 + [f"since {1900 + i}-{m}-{d}" for i in range(20) for m in (10, 11) for d in (12, 25, 28)])
+        rows = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+        found = {s["value"] for r in rows for s in r["spans"] if not s["strict"]}
+        assert found == {f"555 123 {1000 + i}" for i in range(bare)}
+
+
 def test_redaction_keeps_every_row(docs, spark):
     text = "ß mail x.y@example.com now"
     more = docs.union(spark.createDataFrame([(None, text, 0, "x", 1, "en")] * 2, SCHEMA))
