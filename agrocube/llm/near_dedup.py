@@ -1,11 +1,11 @@
 """Find documents that share most of their word sequences.
 
 The similarity of two texts is the Jaccard similarity of their sets of five-word
-shingles. A MinHash LSH forest proposes candidates: each tree orders the
-documents by a signature, and documents that share a prefix of it are near each
-other. Prefixes start long, to match little, and are shortened until a pair at
-the threshold is found with the wanted probability. Every candidate pair is then
-verified on the full shingle sets.
+shingles. MinHash LSH banding proposes candidates: each tree gives a document a
+signature, and documents with equal signatures in a tree are near each other.
+All signatures have the greatest length at which a pair at the threshold is still
+found with the wanted probability. Every candidate pair is then verified on the
+full shingle sets.
 
 Texts with equal shingle sets are one class throughout, and pairs exist only as
 cells of a matrix inside a task, never as rows.
