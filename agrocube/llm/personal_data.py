@@ -151,11 +151,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in angle brackets; of overlapping spans the first one counts."""
+    """``text`` with each span replaced by its kind in angle brackets; overlapping spans are replaced as one, by the first one's kind."""
     def step(state: Column, span: Column) -> Column:
         part = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
         new = F.struct(span["end"].alias("at"), F.concat(state["out"], part, F.lit("<"), span["kind"], F.lit(">")).alias("out"))
-        return F.when(span["start"] >= state["at"], new).otherwise(state)
+        longer = F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out"))
+        return F.when(span["start"] >= state["at"], new).otherwise(longer)
 
     def finish(state: Column) -> Column:
         return F.concat(state["out"], F.substring(text, (state["at"] + 1).cast("int"), F.char_length(text)))

@@ -225,6 +225,14 @@ def test_redaction_keeps_every_row(docs, spark):
     assert texts.count("ß mail <email> now") == 2 and len(texts) == len(ROWS) + 2 and texts.count(None) == 1
 
 
+def test_redaction_covers_all_of_overlapping_spans(spark):
+    # A made-up address that runs into a made-up card number.
+    docs = spark.createDataFrame([(1, "pay a@b.com-4111 1111 1111 1111 now, 1.2.3.4")], "doc_id long, text string")
+    assert personal_data.redact_documents(docs).first()["text"] == "pay <email> now, <ip>"
+    spans = F.expr("array(named_struct('kind', 'card', 'start', 1L, 'end', 6L), named_struct('kind', 'phone', 'start', 2L, 'end', 4L))")
+    assert docs.select(personal_data.redact(F.lit("a12345b"), spans).alias("text")).first()["text"] == "a<card>b"
+
+
 def test_pieces_equal_the_library_and_decode_back(docs):
     from sentencepiece import SentencePieceProcessor
 
