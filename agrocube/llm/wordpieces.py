@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from agrocube.llm.hashing import word_hashes, word_spans
+from agrocube.llm.hashing import span_hashes, text_bytes, word_spans
 
 # Stands between the words that are encoded together; words that hold it are encoded alone.
 _MARK = "\x01"
@@ -91,10 +91,11 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows one after another, and the len + 1 offsets of the rows."""
-        hashes, bounds = word_hashes(texts)
+        raw, starts, ends = word_spans(texts)
+        # Words are told apart by case: a tokenizer may give each form its own ids.
+        hashes, bounds = span_hashes(raw, starts, ends), np.searchsorted(starts, text_bytes(texts)[1])
 
         def new_words(places: np.ndarray) -> list[np.ndarray]:
-            raw, starts, ends = word_spans(texts)
             data = raw.tobytes()
             return self._encode_words([data[a:b].decode() for a, b in zip(starts[places].tolist(), ends[places].tolist())])
 

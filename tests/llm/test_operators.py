@@ -6,11 +6,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from agrocube.llm import (exact_dedup, language_id, language_model, line_dedup, near_dedup, packing, personal_data,
-                          quality_classifier, quality_rules, sentencepieces)
+                          quality_classifier, quality_rules, sentencepieces, wordpieces)
 from agrocube.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, n_lines int, score string, `row` int, lang string"
@@ -109,6 +110,14 @@ def test_packed_tokens_are_those_of_the_tokenizer(docs):
     assert sorted((str(r["doc_id"]), r["start"], r["ids_crc32"]) for r in out) == sorted(expected)
 
 
+def test_words_that_differ_in_case_have_their_own_tokens():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coder = wordpieces.WordTokenizer(path)
+    for text in ("<|endoftext|> Word", "<|ENDOFTEXT|> word", "<|endoftext|> <|EndOfText|>"):
+        ids, _ = coder.encode(pa.array([text]))
+        assert ids.tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_text_measures_match_a_plain_count(docs):
     def expected(text):
         found = words(text)
