@@ -23,6 +23,11 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
+def passages(text: Column, size: int) -> Column:
+    """``text`` cut every ``size`` characters, in one pass; what is left over joins the last cut if under a quarter of ``size``."""
+    return F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{size}}}(?:.{{1,{size // 4}}}\z)?"), F.lit(0))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

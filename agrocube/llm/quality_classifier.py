@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrocube.llm.columns import fold, read_table, settled
+from agrocube.llm.columns import fold, passages, read_table, settled
 
 WINDOW = 4096
 # A row (score) for each text goes to 1 - this share at the extremes, never to 0 or 1.
@@ -49,11 +49,19 @@ def _coder(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, dict_data=data, write_content_size=False, write_dict_id=False)
 
 
+def _windows(length: int) -> list[tuple[int, int]]:
+    """Where each window starts and ends; a short rest joins the last one, as a few bytes alone say nothing."""
+    cuts = [*range(0, length, WINDOW), length]
+    if len(cuts) > 2 and cuts[-1] - cuts[-2] <= WINDOW // 4:
+        del cuts[-2]
+    return list(zip(cuts, cuts[1:]))
+
+
 def _features(text: bytes, coders: list) -> np.ndarray:
     """Sizes over fixed windows, so that a long text cannot outgrow the dictionaries' influence."""
     if not coders or not text:
         return np.array([1.0, 0.0, 0.0, 0.0, 0.0])
-    good, bad = (sum(len(c.compress(text[i:i + WINDOW])) for i in range(0, len(text), WINDOW)) for c in coders)
+    good, bad = (sum(len(c.compress(text[a:b])) for a, b in _windows(len(text))) for c in coders)
     rate = (good + bad) / (2 * len(text))
     return np.array([1.0, 20 * (bad - good) / (bad + good), rate, rate * rate, min(1.0, 200 / len(text))])
 
@@ -65,15 +73,26 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)[:size]
 
 
-def _calibrate(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression by Newton steps with a light penalty."""
+def _calibrate(inputs: np.ndarray, labels: np.ndarray, penalty: float = 1e-3) -> tuple[float, ...]:
+    """Logistic regression by Newton steps with a light penalty; each step is halved until the loss falls."""
+    def loss(weights: np.ndarray) -> float:
+        value = inputs @ weights
+        return float((np.logaddexp(0, value) - labels * value).sum() + penalty / 2 * weights @ weights)
+
     weights = np.zeros(inputs.shape[1])
-    penalty = 1e-3 * np.eye(len(weights))
-    for _ in range(50):
-        chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + penalty
-        weights = weights + np.linalg.solve(curve, inputs.T @ (labels - chance) - 1e-3 * weights)
-    return tuple(weights)
+    for _ in range(200):
+        chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -500, 500)))
+        slope = inputs.T @ (chance - labels) + penalty * weights
+        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + penalty * np.eye(len(weights))
+        step = np.linalg.solve(curve, slope)
+        # What a full step still promises to gain; next to nothing is left at the minimum.
+        gain, before, share = float(slope @ step), loss(weights), 1.0
+        if gain <= 1e-9 * max(1.0, before):
+            return tuple(weights.tolist())
+        while share > 1e-12 and loss(weights - share * step) > before - share * gain / 4:
+            share /= 2
+        weights = weights - share * step
+    raise RuntimeError("the calibration of the quality scores does not converge")
 
 
 def fit_quality_model(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
@@ -83,14 +102,14 @@ def fit_quality_model(labelled: DataFrame, text_col: str = "text", label_col: st
     The sample is chosen by a hash of the text, so it does not depend on the row
     order. Each dictionary sees ``max_windows`` windows of 4096 characters of its
     class; the calibration sees at most ``max_texts`` windows of other texts. With only
-    one class present, every text gets that class's smoothed rate.
+    one class present, every text gets that class's smoothed rate; without any labelled
+    row (an empty table) it is one half. Repeated rows count as often as they occur.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = (labelled.where(F.col(label_col).isin(0, 1))
             .select(F.col(label_col).cast("int").alias("label"), F.xxhash64(text).alias("key"), text.alias("text"))
-            .withColumn("at", F.explode(F.sequence(F.lit(1), F.greatest(F.char_length("text"), F.lit(1)), F.lit(WINDOW))))
-            .select("label", "key", F.substring(F.col("text"), F.col("at"), F.lit(WINDOW)).alias("text"),
-                    F.xxhash64("key", "at").alias("draw")))
+            .select("label", "key", F.posexplode_outer(passages(F.col("text"), WINDOW)).alias("at", "text"))
+            .select("label", "key", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("key", "at").alias("draw")))
 
     def sample(condition: Column, size: int) -> list[tuple[int, bytes]]:
         taken = rows.where(condition).orderBy("draw", "text").limit(size)
