@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agrocube.llm.columns import fold, read_table
+from agrocube.llm.columns import fold, passages, read_table
 from agrocube.llm.hashing import text_bytes, text_slices
 
 STRETCH = 256
@@ -92,8 +92,9 @@ class PhraseParser:
         self.opening = self.table[self.roots]
         self.opening = np.where(self.opening < 0, np.array(self.roots)[:, None], self.opening).T.astype(np.int32)
         self.table = self.table.ravel()
-        # Pointing at a phrase costs about the logarithm of the sample's length.
-        self.cost = np.log([max(2, len(data)) for _, data in samples])
+        # Pointing at a phrase costs about the logarithm of a sample's length: that of the longest one for
+        # every language, or one with hardly any text would get its many short phrases for nothing.
+        self.cost = np.log(max(2, max(len(data) for _, data in samples)))
 
     def phrases(self, texts: pa.Array) -> np.ndarray:
         """Phrases per row and language. Long texts are parsed in stretches, which adds the same to each language."""
@@ -149,13 +150,11 @@ def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str
     """
     passage = 500
     text = F.col(text_col)
-    passages = (labelled.where(text.isNotNull() & (text != "") & F.col(lang_col).isNotNull())
-                .select(F.col(lang_col).alias("lang"), text.alias("text"),
-                        F.explode(F.sequence(F.lit(1), F.char_length(text), F.lit(passage))).alias("at"))
-                .select("lang", F.substring(F.col("text"), F.col("at"), F.lit(passage)).alias("text")))
+    cut = (labelled.where(text.isNotNull() & (text != "") & F.col(lang_col).isNotNull())
+           .select(F.col(lang_col).alias("lang"), F.explode(passages(text, passage)).alias("text")))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     drawn: dict[str, list[str]] = {}
-    for row in passages.withColumn("nth", nth).where(F.col("nth") <= sample_chars // passage).collect():
+    for row in cut.withColumn("nth", nth).where(F.col("nth") <= sample_chars // passage).collect():
         drawn.setdefault(row["lang"], []).append(row["text"])
     return [(name, _folded(pa.array([" ".join(drawn[name])]))[0].tobytes()) for name in sorted(drawn)]
 
@@ -165,7 +164,8 @@ def identify_language(docs: DataFrame, samples: list[tuple[str, bytes]], text_co
     """``docs`` with the language of each whole text and its probability.
 
     Null texts and texts without a letter get ``und`` and 0; so does everything
-    when there are no samples. Columns already named like the two new ones are replaced.
+    when there are no samples. Repeated rows each get their result, an empty table
+    gives an empty one. Columns already named like the two new ones are replaced.
     """
     packed = zlib.compress(b"".join(data for _, data in samples))
     sizes = tuple((name, len(data)) for name, data in samples)
