@@ -28,6 +28,10 @@ from agrocube.llm.hashing import BASE, mix, powers, span_hashes, text_slices
 from agrocube.llm.wordpieces import IdCache
 
 SPACE = "▁"
+# Text encoded at once, encoded words kept for reuse, and judged pairs of pieces kept: what bounds a worker's memory.
+SLICE_BYTES = 256 << 10
+CACHED_UNITS = 200_000
+CACHED_PAIRS = 1_000_000
 
 
 def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -61,7 +65,7 @@ class PieceCoder:
         self.joined = np.unique(codes[inner].astype(np.uint64) << np.uint64(32) | codes[inner + 1])
         self.pairs = np.zeros(0, np.int64)
         self.apart = np.zeros(0, bool)
-        self.cache = IdCache(max_units=800_000)
+        self.cache = IdCache(max_units=CACHED_UNITS)
         surface = [b"" if model.is_control(i) else bytes([int(self.text[i][3:5], 16)]) if model.is_byte(i)
                    else " ⁇ ".encode() if model.is_unknown(i) else self.text[i].replace(SPACE, " ").encode() for i in every]
         self.surface = np.frombuffer(b"".join(surface), np.uint8)
@@ -85,8 +89,10 @@ class PieceCoder:
             edge -= at < edge
 
     def _compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether each piece may follow the other; every pair is worked out once per worker."""
+        """Whether each piece may follow the other; pairs worked out before are remembered."""
         pairs = left << 32 | right
+        if len(self.pairs) > CACHED_PAIRS:
+            self.pairs, self.apart = self.pairs[:0], self.apart[:0]
         at = _places(self.pairs, pairs)
         if (at < 0).any():
             new = np.unique(pairs[at < 0])
@@ -114,20 +120,22 @@ class PieceCoder:
             inner = np.flatnonzero(~fits & (last[row, start] >= 0))
             fits[inner] = self._compatible(last[row[inner], start[inner]], ids[inner])
             last[row[fits], end], back[row[fits], end] = ids[fits], start[fits]
-        out: list[list[int]] = [[] for _ in range(many)]
-        for pieces, before, found in zip(last.tolist(), back.tolist(), out):
-            at = length
-            while at:
-                found.append(pieces[at])
-                at = before[at]
-        return [np.array(found[::-1], np.uint32) for found in out]
+        # All units go back from their ends together, one piece per step.
+        steps, at, row = [], np.full(many, length), np.arange(many)
+        while len(row):
+            steps.append((row, last[row, at]))
+            at = back[row, at]
+            row, at = row[at > 0], at[at > 0]
+        rows, pieces = (np.concatenate(part[::-1]) for part in zip(*steps))
+        order = np.argsort(rows, kind="stable")
+        return np.split(pieces[order].astype(np.uint32), np.cumsum(np.bincount(rows, minlength=many))[:-1])
 
     def _encode_units(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
         out: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(starts)
         lengths = ends - starts
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
-            for part in np.array_split(rows, -(-len(rows) * int(length) // 100_000)):
+            for part in np.array_split(rows, min(len(rows), -(-len(rows) * int(length) // 100_000))):
                 units = codes[starts[part][:, None] + np.arange(length)]
                 if length == 1:
                     known = _places(self.keys, span_hashes(units.ravel(), np.arange(len(part)), np.arange(len(part)) + 1))
@@ -190,11 +198,11 @@ def encode_pieces(text: Column, model: str | None = None) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = piece_coder(_path(model))
         for texts in batches:
-            found = [ids for rows in text_slices(pa.record_batch([texts], ["text"]), 0, 1 << 20)
-                     for ids in coder.encode([t or "" for t in rows.column(0).to_pylist()])]
-            ends = np.concatenate([[0], np.cumsum([len(f) for f in found], dtype=np.int64)]).astype(np.int32)
-            flat = np.concatenate(found).astype(np.int32) if found else np.zeros(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+            # Each small run of rows is passed on at once, so that a worker never holds the ids of a whole batch.
+            for rows in text_slices(pa.record_batch([texts], ["text"]), 0, SLICE_BYTES):
+                found = coder.encode([t or "" for t in rows.column(0).to_pylist()])
+                ends = np.concatenate([[0], np.cumsum([len(f) for f in found], dtype=np.int64)]).astype(np.int32)
+                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)))
     return F.arrow_udf(encode, "array<int>")(text.cast("string"))
 
 
@@ -203,7 +211,8 @@ def decode_pieces(ids: Column, model: str | None = None) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = piece_coder(_path(model))
         for lists in batches:
-            yield pa.array(coder.decode([np.array(x.values if x.is_valid else [], np.int64) for x in lists]), pa.string())
+            for at in range(0, len(lists), 256):
+                yield pa.array(coder.decode([np.array(x.values if x.is_valid else [], np.int64) for x in lists[at:at + 256]]), pa.string())
     return F.arrow_udf(decode, "string")(ids)
 
 

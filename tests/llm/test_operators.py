@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from agrocube.llm import (exact_dedup, language_id, language_model, line_dedup, near_dedup, packing, personal_data,
+from agrocube.llm import (columns, exact_dedup, language_id, language_model, line_dedup, near_dedup, packing, personal_data,
                           quality_classifier, quality_rules, sentencepieces, wordpieces)
 from agrocube.llm.components import connected_components
 
@@ -147,6 +147,36 @@ def test_quality_scores_on_held_out_labels(corpus):
     assert sum((r["score"] >= 0.3) == r["quality"] for r in rows) >= 0.93 * len(rows)
 
 
+def test_quality_fit_converges_on_every_sample():
+    # Made-up compression figures, some as extreme as a two-byte text gives.
+    rng = np.random.default_rng(11)
+    for _ in range(20):
+        labels = np.repeat([1.0, 0.0], 3000)
+        margin = np.where(labels == 1, 1.2, -1.2) + rng.normal(0, 0.4, 6000)
+        rate = rng.uniform(0.2, 0.6, 6000)
+        rate[rng.integers(0, 6000, 3)] = 6.5
+        inputs = np.column_stack([np.ones(6000), margin, rate, rate * rate, rng.uniform(0, 1, 6000)])
+        weights = np.array(quality_classifier._calibrate(inputs, labels))
+        kept = inputs @ weights >= np.log(0.3 / 0.7)
+        assert kept[labels == 1].mean() > 0.95 and kept[labels == 0].mean() < 0.05
+
+
+def test_short_rest_joins_the_last_window(spark):
+    size = quality_classifier.WINDOW
+    assert quality_classifier._windows(size + 2) == [(0, size + 2)]
+    assert quality_classifier._windows(2 * size) == [(0, size), (size, 2 * size)]
+    for length in (0, 1, 10, 12, 13, 25):
+        cut = spark.range(1).select(columns.passages(F.lit("😀b\nd" * 9).substr(1, length), 10).alias("cut")).first()["cut"]
+        assert "".join(cut) == ("😀b\nd" * 9)[:length] and len(cut) == -(-length // 10) - (length % 10 in (1, 2) and length > 10)
+
+
+def test_language_with_hardly_any_text_takes_nothing():
+    known = [("de", b"der die das und ist nicht ein eine auf mit " * 9), ("en", b"the word and this is not one of them that " * 9)]
+    texts = pa.array(["das ist ein wort", "this is not the one", "ok that is one of them", "nicht auf der"])
+    names, _ = language_id.PhraseParser(tuple(known)).predict(texts)
+    assert names == ["de", "en", "en", "de"] == language_id.PhraseParser((*known, ("xx", b"ok"))).predict(texts)[0]
+
+
 def test_languages_on_held_out_documents(corpus):
     docs, _ = corpus
     held = F.col("doc_id") % 5 == 0
@@ -242,6 +272,16 @@ def test_redaction_covers_all_of_overlapping_spans(spark):
     assert docs.select(personal_data.redact(F.lit("a12345b"), spans).alias("text")).first()["text"] == "a<card>b"
 
 
+@pytest.mark.parametrize("text", ["a" * 120_000, " " * 120_000, "=" * 7])
+def test_long_runs_of_one_character(text):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coder = sentencepieces.piece_coder(path)
+    ids, = coder.encode([text])
+    assert ids.tolist() == SentencePieceProcessor(model_file=path).encode(text) and coder.decode([ids]) == [text]
+
+
 def test_pieces_equal_the_library_and_decode_back(docs):
     from sentencepiece import SentencePieceProcessor
 
