@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -50,10 +50,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, bounds - bounds[0]
 
 
-def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The joined bytes of all rows, and where each word starts and ends in them."""
+def word_spans(texts: pa.Array, outside: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The joined bytes of all rows, and where each word starts and ends in them.
+
+    ``outside`` marks the byte values that separate words, which must be below 128.
+    """
     raw, bounds = text_bytes(texts)
-    inside = ~_SPACE[raw]
+    inside = ~outside[raw]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -93,7 +96,7 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all rows, and the len + 1 offsets of each row's words."""
     raw, starts, ends = word_spans(texts)
-    return span_hashes(_LOWER[raw], starts, ends), np.searchsorted(starts, text_bytes(texts)[1])
+    return span_hashes(LOWER[raw], starts, ends), np.searchsorted(starts, text_bytes(texts)[1])
 
 
 def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -29,8 +29,8 @@ from agrocube.llm.wordpieces import IdCache
 
 SPACE = "▁"
 # Text encoded at once, encoded words kept for reuse, and judged pairs of pieces kept: what bounds a worker's memory.
-SLICE_BYTES = 256 << 10
-CACHED_UNITS = 200_000
+SLICE_BYTES = 512 << 10
+CACHED_UNITS = 500_000
 CACHED_PAIRS = 1_000_000
 
 
