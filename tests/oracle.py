@@ -8,7 +8,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["climate_hourly", "par_monthly", "crops_raw", "crop_survey", "climate_archive", "climate_archive_files"]
+TABLES = ["climate_hourly", "par_monthly", "crops_raw", "crop_survey", "climate_archive", "climate_archive_files",
+          "documents", "benchmark"]
 
 
 def duck(sql: str, data_dir: str) -> pd.DataFrame:
