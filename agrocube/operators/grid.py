@@ -10,7 +10,6 @@ limit; beyond it the join shuffles both sides.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -143,22 +142,11 @@ def crop_to_footprint(g: DataFrame, observed: str, lat: str = "lat", lon: str =
             .drop("_bounds"))
 
 
-def select_step(g: DataFrame, n: int, time: str = "time") -> DataFrame:
-    """Rows of the ``n``-th distinct time step (0-based, ascending)."""
-    steps = axis_ranks(g, time).filter(F.col("_idx") == n).select(time)
-    return g.join(F.broadcast(steps), time, "left_semi")  # one row by construction
-
-
 def step_index(g: DataFrame, time: str = "time") -> DataFrame:
     """``g`` with the 0-based position ``_step`` of its time among the distinct times."""
     return g.join(small_side(axis_ranks(g, time).withColumnRenamed("_idx", "_step")), time)
 
 
-def concat_time(grids: list[DataFrame]) -> DataFrame:
-    """Append grids of different time steps, keeping repeated rows."""
-    return reduce(lambda a, b: a.unionByName(b), grids)
-
-
 def sort_grid(g: DataFrame, by_cell: bool = False) -> DataFrame:
     """Order by time, or by lat, lon, time for per-cell output files."""
     return g.orderBy("lat", "lon", "time") if by_cell else g.orderBy("time")

@@ -22,7 +22,7 @@ from ..operators.series import (anomaly, backfill, cell_amplitude, cell_cv, cell
                                 ordered_window, rolling_max_sum, step_gradient)
 from ..session import table_dir
 from ..sources.features import published_features
-from ..sources.grids import read_climate_hourly, table_path
+from ..sources.grids import read_climate_files, read_climate_hourly, table_path
 from ..sources.sinks import stored
 
 MONTHLY_MEASURES = ["Temp", "SoilTemp_L1", "SoilTemp_L2", "SWVL1", "SWVL2"]
@@ -205,7 +205,9 @@ def map_layers(features: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- jobs
 
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_climate_hourly(spark, table_path(data_dir, "climate_hourly"))
+    """The readings: the monthly files in the folders that ``spark.agrocube.climate_files`` names, or climate_hourly.parquet."""
+    folders = spark.conf.get("spark.agrocube.climate_files", None)
+    return read_climate_files(spark, folders.split(",")) if folders else read_climate_hourly(spark, table_path(data_dir, "climate_hourly"))
 
 
 def climate_table(spark: SparkSession, data_dir: str) -> DataFrame:

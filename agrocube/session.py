@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+TABLES_FOLDER = "spark.agrocube.tables"
 # Settings the jobs are designed for. Sessions made elsewhere keep their own
 # values; these only apply when a session is built here.
 RECOMMENDED_CONF = {
@@ -85,7 +86,7 @@ def table_dir(spark: SparkSession, job: str) -> str:
     There later runs replace or resume them and other jobs find them. Without
     that setting every run gets a new folder.
     """
-    place = spark.conf.get("spark.agrocube.tables", None)
+    place = spark.conf.get(TABLES_FOLDER, None)
     return f"{place.rstrip('/')}/{job}" if place else run_dir(spark, job)
 
 

@@ -8,6 +8,8 @@ Spark, but a missing reading must never raise a flag).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +53,11 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(col), col)
 
 
+def concat_time(grids: list[DataFrame]) -> DataFrame:
+    """Append grids of different time steps, keeping repeated rows."""
+    return reduce(DataFrame.unionByName, grids)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -79,6 +86,18 @@ def read_climate_hourly(spark: SparkSession, paths: str | list[str]) -> DataFram
     return scan_grid(spark, paths, CLIMATE_HOURLY_SCHEMA)
 
 
+def read_climate_files(spark: SparkSession, folders: str | list[str]) -> DataFrame:
+    """Append all files below one or more folders into one hourly table.
+
+    Values go to the column of their name, whatever a file's order of columns; a column
+    that a file lacks is NULL in its rows. Repeated rows stay, and a folder given twice
+    is read twice. Folder names say nothing about the rows.
+    """
+    reader = spark.read.schema(CLIMATE_HOURLY_SCHEMA).option("recursiveFileLookup", "true")
+    table = concat_time([reader.parquet(folder) for folder in ([folders] if isinstance(folders, str) else folders)])
+    return table.withColumns({c: nan_to_null(c) for c in CLIMATE_MEASURES})
+
+
 def read_par_monthly(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Monthly sunlight pixels, all columns as delivered, NaN PAR as NULL."""
     return scan_grid(spark, paths, PAR_MONTHLY_SCHEMA)

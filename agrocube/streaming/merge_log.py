@@ -8,14 +8,14 @@ any later one starts: none is missing or logged twice.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.coords import month_start
 from ..plans.climate import CLIMATE_FEATURE_COLUMNS
-from ..session import path_exists, table_dir as stored_dir
+from ..session import TABLES_FOLDER, path_exists, table_dir as stored_dir
 from ..sources.grids import read_climate_hourly, table_path
 from .incremental import FeatureMergeBatch, merge_by_month, read_climate_features
 from .monthly import _overwrite_partitions, month_key
@@ -82,24 +82,31 @@ def merge_delivery(rows: DataFrame, delivery: datetime, table_dir: str, logged:
     _overwrite_partitions(done.withColumn("delivered", month_key("delivery")), f"{table_dir}/merged", ["delivered"])
 
 
-def merge_deliveries(hourly: DataFrame, table_dir: str) -> None:
+def merge_deliveries(hourly: DataFrame, table_dir: str, complete_until: datetime | None = None) -> None:
     """Merge the deliveries in ``hourly`` that were not merged yet, each being one calendar month of arrivals.
 
-    Pass complete months: rows that arrive for a merged month later are not taken in.
+    A month is merged once it is complete: rows of a later month have arrived, or it
+    ends by ``complete_until``. The newest month stays open until then, so none of its rows is missed.
     """
     spark = hourly.sparkSession
     month = month_start("received_at")
     found = sorted(r[0] for r in hourly.select(month.alias("delivery")).distinct().collect())
     logged, merged = _deliveries(spark, table_dir, "merge_log"), _deliveries(spark, table_dir, "merged")
     for delivery in found:
-        if delivery not in merged:
+        end = (delivery.replace(day=28) + timedelta(days=4)).replace(day=1)
+        complete = delivery < found[-1] or (complete_until is not None and end <= complete_until)
+        if complete and delivery not in merged:
             start = F.lit(delivery).cast("timestamp_ntz")
             arrived = hourly.where((F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("INTERVAL 1 MONTH")))
             merge_delivery(arrived, delivery, table_dir, logged=delivery in logged)
 
 
 def climate_features_merge_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all deliveries of hourly readings and return what each one changed."""
+    """Merge all deliveries of hourly readings and return what each one changed.
+
+    Where the tables are kept from run to run, the current month waits for the next run.
+    """
     table_dir = stored_dir(spark, "climate_features_merge_log")
-    merge_deliveries(read_climate_hourly(spark, table_path(data_dir, "climate_hourly")), table_dir)
+    until = datetime.now() if spark.conf.get(TABLES_FOLDER, None) else datetime.max
+    merge_deliveries(read_climate_hourly(spark, table_path(data_dir, "climate_hourly")), table_dir, until)
     return read_log(spark, table_dir)

@@ -12,8 +12,9 @@ from agrocube.plans.crops import crop_features
 from agrocube.sources.crops import normalize_headers, scan_crop_csv
 from agrocube.sources.features import scan_features
 from agrocube.sources.packed import decode_packed
+from agrocube.sources.grids import CLIMATE_HOURLY_SCHEMA, concat_time, read_climate_files
 from agrocube.sources.sinks import write_compressed
-from agrocube.operators.grid import concat_time, sort_grid
+from agrocube.operators.grid import sort_grid
 
 
 def test_latin1_csv_with_duplicate_headers(spark):
@@ -75,3 +76,20 @@ def test_concat_keeps_repeats_and_sort(spark):
     both = concat_time([a, b, b])
     assert both.count() == 3
     assert sort_grid(both).first()["time"] == dt.datetime(2025, 1, 1)
+
+
+def test_files_with_different_columns_append(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    hour = dt.datetime(2025, 1, 1)
+    nan = float("nan")
+    # Made-up files: one lacks the member number and t2m and has its columns in another order.
+    full = pd.DataFrame([(hour, 47.0, 5.0, 3, "0001", hour, 280.0, nan, 1.0, 0.1, 0.2)] * 2, columns=CLIMATE_HOURLY_SCHEMA.names)
+    full.to_parquet(f"{folder}/a.parquet", coerce_timestamps="us", index=False)
+    full[["swvl2", "received_at", "expver", "longitude", "latitude", "valid_time"]].to_parquet(
+        f"{folder}/b.parquet", coerce_timestamps="us", index=False)
+    row = (hour, 47.0, 5.0, 3, "0001", hour, 280.0, None, 1.0, 0.1, 0.2)
+    bare = (hour, 47.0, 5.0, None, "0001", hour, None, None, None, None, 0.2)
+    out = read_climate_files(spark, folder)
+    assert out.schema.names == CLIMATE_HOURLY_SCHEMA.names
+    assert sorted(map(str, map(tuple, out.collect()))) == sorted(map(str, [row, row, bare, bare]))
+    assert read_climate_files(spark, [folder, folder]).count() == 8
