@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrocube.llm.columns import lower_ascii, read_table, settled
+from agrocube.llm.columns import lower_ascii, read_table, settled, spread_join
 
 _DIGIT_BITS = 4
 _RUN = "node long, digest binary, n_bytes long, id long, copies long"
@@ -102,7 +102,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = (merge_runs(digests, largest).where("copies > 1")
               .select("digest", "n_bytes", F.col("id").alias("best"), "copies"))
     named = lambda c: F.when(c != nobody, c)
-    joined = digests.join(groups, ["digest", "n_bytes"], "left")
+    joined = spread_join(digests, groups, ["digest", "n_bytes"], "id", "left")
     best = F.coalesce("best", "id")
     return joined.select(
         named(F.col("id")).alias("doc_id"), named(best).alias("keep_id"),
