@@ -4,8 +4,8 @@ Counting goes over growing phrases. Each task keeps a weighted automaton of the
 texts it has read: a state stands for a run of words from the start state, its weight
 for how often that run occurs, and the states of runs one word longer are made from
 the sorted pairs of a state and the word that follows. The states of all tasks are
-united by their phrases and their weights summed. Runs that hold a rare pair of words
-cannot be frequent, so the automata of longer runs leave them out.
+united by their phrases and their weights summed. A run that holds a rare one cannot
+be frequent, so each pass over the texts only follows runs whose parts are not rare.
 
 The parts of a phrase are frequent phrases themselves: composing it from them is a
 lookup of both in the united automaton.
@@ -26,7 +26,11 @@ from agrocube.llm.hashing import LOWER, chain, span_hashes, text_bytes, text_sli
 LONGEST = 4
 # Bits of the filter for frequent words and pairs; its size does not depend on the corpus.
 FILTER_BITS = 1 << 27
+# Text that one automaton takes in, and rows sent on at once.
 SLICE_BYTES = 8 << 20
+ROWS_AT_ONCE = 1 << 16
+# Runs are counted by this many bits of their keys; those that share them pass or fail together.
+_KEY_BITS = (1 << 40) - 1
 _BITMAP = 1 << 15
 _BREAK = np.zeros(256, bool)
 _BREAK[[10, 11, 12, 13, *b".,;:!?"]] = True
@@ -54,17 +58,30 @@ class PhraseAutomaton:
         inside = raw[~_OUTSIDE[raw]]
         self.text[np.arange(len(inside)) + np.repeat(np.arange(len(sizes)), sizes)] = inside
 
-    def pairs(self) -> np.ndarray:
-        """The key of each word and its successor, meaningful where they are joined."""
-        return chain(self.keys, np.append(self.keys[1:], np.uint64(0)))[:len(self.keys)]
+    def frequent(self, filters: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For runs of 1, 2, ... words from each word on: their keys, and whether they and all runs in them pass the filters.
 
-    def states(self, longest: int, live: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For runs of 1 to ``longest`` words whose neighbours are all ``live``: length, where each distinct run first occurs, weight."""
+        There is one filter for each length; the last entry, one word longer, has only its parts checked.
+        """
+        keys, live, out = self.keys, np.ones(len(self.keys), bool), []
+        for length, bits in enumerate(filters, 1):
+            live = live & _passes(bits, keys)
+            out.append((keys, live))
+            keys = chain(keys, np.append(self.keys[length:], np.zeros(length, np.uint64))[:len(keys)])
+            live = live & np.append(live[1:], False)[:len(keys)] & self.joined
+        return [*out, (keys, live)]
+
+    def states(self, longest: int, live: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For runs of 1 to ``longest`` words: length, where each distinct run first occurs, weight.
+
+        ``live`` tells for each length whether the run from a word on counts; of longer runs, all parts of the last length must.
+        """
         words, first, label, weight = np.unique(self.keys, return_index=True, return_inverse=True, return_counts=True)
         yield 1, first, weight
         at, state = np.arange(len(label)), label
         for length in range(2, longest + 1):
-            goes_on = live[at + length - 2]
+            known = min(length, len(live))
+            goes_on = live[known - 1][at + length - known]
             at, state = at[goes_on], state[goes_on]
             _, first, state, weight = np.unique(state * len(words) + label[at + length - 1], return_index=True,
                                                 return_inverse=True, return_counts=True)
@@ -88,7 +105,8 @@ def _automata(texts: DataFrame, read, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch, 1, SLICE_BYTES):
-                yield from read(PhraseAutomaton(rows.column(1), rows.column(0)))
+                for out in read(PhraseAutomaton(rows.column(1), rows.column(0))):
+                    yield from (out.slice(at, ROWS_AT_ONCE) for at in range(0, out.num_rows, ROWS_AT_ONCE))
     return texts.mapInArrow(run, schema)
 
 
@@ -115,7 +133,7 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = LONGEST, text
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))
 
     def words(part: PhraseAutomaton) -> Iterator[pa.RecordBatch]:
-        _, first, weight = next(part.states(1, part.joined))
+        _, first, weight = next(part.states(1, []))
         yield part.rows(1, first, weight)
         total = np.bincount(part.language, minlength=len(part.languages))
         yield pa.record_batch([part.languages, pa.nulls(len(total), pa.string()), pa.array(np.zeros(len(total), np.int32)),
@@ -123,17 +141,20 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = LONGEST, text
 
     united = lambda rows: rows.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"), F.first("key").alias("key"))
     frequent_words = settled(united(_automata(texts, words, _RUNS)).where((F.col("f") >= least) | F.col("phrase").isNull()), "frequent_words")
-    word_filter = _key_filter(frequent_words.where("phrase IS NOT NULL"))
+    filters = [_key_filter(frequent_words.where("phrase IS NOT NULL"))]
 
-    def pairs(part: PhraseAutomaton) -> Iterator[pa.RecordBatch]:
-        common = _passes(word_filter, part.keys)
-        keys, weight = np.unique(part.pairs()[part.joined & common & np.append(common[1:], False)[:len(common)]], return_counts=True)
+    def runs(part: PhraseAutomaton) -> Iterator[pa.RecordBatch]:
+        keys, live = part.frequent(filters)[-1]
+        keys, weight = np.unique(keys[live] & np.uint64(_KEY_BITS), return_counts=True)
         yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(weight.astype(np.int64))], ["key", "f"])
 
-    pair_filter = _key_filter(_automata(texts, pairs, "key long, f long").groupBy("key").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
+    for _ in range(2, longest):
+        counted = _automata(texts, runs, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
+        filters.append(_key_filter(counted.where(F.col("f") >= least)))
 
     def phrases(part: PhraseAutomaton) -> Iterator[pa.RecordBatch]:
-        for length, first, weight in part.states(longest, part.joined & _passes(pair_filter, part.pairs())):
+        live = [live for _, live in part.frequent(filters)]
+        for length, first, weight in part.states(longest, live):
             if length > 1:
                 yield part.rows(length, first, weight)
 
