@@ -39,7 +39,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents that share most of their five-word sequences, keep the one with the smallest id."""
+    """Of documents that share most of their five-word sequences, keep the one with the smallest id.
+
+    Rows that share an id stay or go together; rows without an id stay.
+    """
     extra = near_duplicates(docs).where("doc_id <> class_id").select("doc_id").distinct()
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
 
