@@ -22,6 +22,14 @@ ARCHIVED = {"Temp": "t2m", "SoilTemp_L1": "stl1", "SoilTemp_L2": "stl2", "SWVL1"
 KELVIN = ("t2m", "stl1", "stl2")
 
 
+def archived_values(archive: DataFrame, files: DataFrame) -> DataFrame:
+    """The archive's rows, each once, with their ``measure`` and unpacked ``value``; rows of files not in ``files`` are left out."""
+    parameters = small_side(files.select("file_id", "measure", "scale_factor", "add_offset", "fill_value").distinct())
+    return (archive.select("file_id", "time", "latitude", "longitude", "packed").distinct()
+            .join(parameters, "file_id")
+            .withColumn("value", decode_packed("packed", F.col("scale_factor"), F.col("add_offset"), F.col("fill_value"))))
+
+
 def monthly_normals(archive: DataFrame, files: DataFrame, first_year: int = 1991, last_year: int = 2020,
                     box: Box = DEFAULT_BOX) -> DataFrame:
     """Mean of every measure per cell and calendar month over the given years.
@@ -30,10 +38,7 @@ def monthly_normals(archive: DataFrame, files: DataFrame, first_year: int = 1991
     """
     start, end = (F.lit(f"{year}-01-01").cast("timestamp_ntz") for year in (first_year, last_year + 1))
     rows = subset_bbox(archive, box, lat="latitude", lon="longitude").filter((F.col("time") >= start) & (F.col("time") < end))
-    parameters = small_side(files.select("file_id", "measure", "scale_factor", "add_offset", "fill_value").distinct())
-    values = (rows.select("file_id", "time", "latitude", "longitude", "packed").distinct()
-              .join(parameters, "file_id")
-              .withColumn("value", decode_packed("packed", F.col("scale_factor"), F.col("add_offset"), F.col("fill_value"))))
+    values = archived_values(rows, files)
     means = {name: F.avg(F.when(F.col("measure") == measure, F.col("value"))) for name, measure in ARCHIVED.items()}
     return (values.groupBy(F.month("time").alias("month"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
             .agg(*[(kelvin_to_celsius(mean) if ARCHIVED[name] in KELVIN else mean).alias(f"{name}_Normal")
