@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from ..functions.coords import half_up_cell, month_start
 from ..operators.grid import small_side
+from ..operators.nearest import nearest_places
 from ..session import path_exists, table_dir
 from ..sources.crops import normalize_headers
 from ..sources.grids import read_crop_survey, table_path
@@ -70,6 +71,17 @@ def unused_records(survey: DataFrame, matrix: DataFrame, crops: DataFrame, crops
             .select("survey_id", F.element_at(F.array(*map(F.lit, UNUSED_REASONS)), F.col("first") + 1).alias("reason")))
 
 
+def nearest_cells(survey: DataFrame, unused: DataFrame, matrix: DataFrame) -> DataFrame:
+    """For each record that ``unused`` lists with the reason no_features, the nearest cell with features in its month.
+
+    Records at one place and month are looked up together.
+    """
+    records = (unused.where("reason = 'no_features'").select("survey_id").join(survey, "survey_id")
+               .select("survey_id", month_start("surveyed_at").alias("time"), "lat", "lon").dropDuplicates(["survey_id"])).checkpoint()
+    return records.join(nearest_places(records, matrix, "time"), ["time", "lat", "lon"], "left").select(
+        "survey_id", "cell_lat", "cell_lon", "distance_km")
+
+
 def crop_feature_names(crops_keyed: DataFrame) -> list[str]:
     return [c for c in crops_keyed.columns if c != "ecoportcode"]
 
@@ -151,3 +163,12 @@ def crop_survey_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix = matrix_plan.matrix_table(spark, data_dir)
     survey = read_crop_survey(spark, table_path(data_dir, "crop_survey"))
     return unused_records(survey, matrix, normalize_headers(raw), crops_plan.crop_features(raw, keep_code=True))
+
+
+def survey_nearest_cell_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest cell with features for survey records that have none at their own place, so that they can still be used."""
+    raw = crops_plan._raw(spark, data_dir)
+    matrix = matrix_plan.matrix_table(spark, data_dir).select("time", "lat", "lon").distinct().checkpoint()
+    survey = read_crop_survey(spark, table_path(data_dir, "crop_survey"))
+    unused = unused_records(survey, matrix, normalize_headers(raw), crops_plan.crop_features(raw, keep_code=True))
+    return nearest_cells(survey, unused, matrix)
