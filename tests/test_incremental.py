@@ -1,6 +1,7 @@
 """Stored feature tables after deliveries that empty them, and after batches that stopped half-way."""
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +29,17 @@ def test_merge_removes_rows_months_and_everything(spark):
         assert sorted(stored.collect()) == sorted(table(spark, rows).collect())
 
 
+def test_a_month_that_leaves_touches_no_other_files(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    january, february = [("2025-01-31", 1.0, 5.0)], [("2025-02-28", 1.0, 7.0)]
+    files = lambda: {str(f): f.stat().st_mtime_ns for f in Path(path).glob("month=2025-01/*.parquet")}
+    merge_by_month(spark, table(spark, january + february), path, COLUMNS)
+    before = files()
+    merge_by_month(spark, table(spark, january), path, COLUMNS)
+    assert read_partitioned(spark, path, COLUMNS).collect() == table(spark, january).collect()
+    assert before and files() == before
+
+
 @pytest.mark.parametrize("stop_at", range(1, 5))
 def test_sunlight_batch_can_stop_between_any_two_writes(spark, sf0001, monkeypatch, stop_at):
     pixels = read_par_monthly(spark, table_path(sf0001, "par_monthly")).where(F.month("time") <= 2)
