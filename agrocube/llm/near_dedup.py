@@ -13,11 +13,12 @@ cells of a matrix inside a task, never as rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrocube.llm.columns import read_table, settled, spread_join
@@ -28,6 +29,8 @@ LONGEST_PREFIX = 12
 # Texts compared at once in a task, and shingles counted at once.
 BLOCK = 512
 _COLUMNS = 4096
+# Blocks are numbered within layers, and layers are this far apart.
+_LAYER = 1 << 32
 
 
 def prefix_length(threshold: float, trees: int, recall: float) -> int:
@@ -57,7 +60,7 @@ def _set_keys(hashes: np.ndarray, bounds: np.ndarray) -> list[str]:
 
 
 def _signatures(docs: DataFrame, words: int, trees: int, depth: int) -> DataFrame:
-    """``doc_id, text_key, buckets``: one bucket per tree, from the first ``depth`` values of its signature."""
+    """``doc_id, text_key, size, buckets``: the number of shingles, and one bucket per tree, from the first ``depth`` values of its signature."""
     factors = np.random.default_rng(7).integers(1, 1 << 63, (trees, depth), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,11 +80,40 @@ def _signatures(docs: DataFrame, words: int, trees: int, depth: int) -> DataFram
                         buckets[:, tree] = prefix
                 sizes = np.concatenate([[0], np.cumsum(full * trees)]).astype(np.int32)
                 yield pa.record_batch(
-                    [rows.column(0), pa.array(_set_keys(hashes, bounds)),
+                    [rows.column(0), pa.array(_set_keys(hashes, bounds)), pa.array(np.diff(bounds)),
                      pa.ListArray.from_arrays(pa.array(sizes), pa.array(buckets.ravel().view(np.int64)))],
-                    ["doc_id", "text_key", "buckets"])
+                    ["doc_id", "text_key", "size", "buckets"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, text_key string, buckets array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, text_key string, size long, buckets array<long>")
+
+
+def _blocks(members: DataFrame, threshold: float) -> DataFrame:
+    """Deal the texts of each candidate component to blocks that are compared with each other in pairs.
+
+    Two sets can only reach ``threshold`` if the smaller one has that share of the other's
+    size. A component of more than one block is therefore cut into layers of similar size, and
+    each layer meets only itself and its two neighbours: a chain of loosely similar texts
+    does not bring all of them together. ``around`` tells how many blocks these three layers have.
+    """
+    # A little wider than the threshold asks for, so that rounding never puts a layer between two linked sets.
+    layer = F.floor(F.log(F.col("size").cast("double")) / -math.log(threshold * 0.999))
+    members = members.withColumn("layer", layer)
+    single = F.col("texts") <= BLOCK
+    layers = (members.groupBy("component", "layer").agg(F.count("*").alias("n")).groupBy("component").agg(
+        F.sum("n").alias("texts"),
+        F.map_from_entries(F.collect_list(F.struct("layer", F.ceil(F.col("n") / BLOCK).alias("blocks")))).alias("blocks")))
+    dealt = spread_join(members, layers, ["component"], "node").withColumn("layer", F.when(single, 0).otherwise(F.col("layer")))
+    blocks = lambda step: F.coalesce(F.element_at("blocks", F.col("layer") + step), F.lit(0))
+    one = F.array(*[F.lit(n).cast("long") for n in (0, 1, 0)])
+    dealt = dealt.withColumn("around", F.when(single, one).otherwise(F.array(*[blocks(step).cast("long") for step in (-1, 0, 1)])))
+    return dealt.withColumn("block", F.col("layer") * _LAYER + F.pmod(F.xxhash64("node"), F.element_at("around", 2))).drop("blocks", "layer")
+
+
+def _partners() -> Column:
+    """The blocks that a text's block is compared with, its own included."""
+    lowest = F.floor(F.col("block") / _LAYER) - 1
+    numbers = lambda n, step: F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: (lowest + step) * _LAYER + i)
+    return F.flatten(F.transform("around", lambda n, step: F.when(n > 0, numbers(n, step)).otherwise(F.array().cast("array<long>"))))
 
 
 def _linked(sets: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -141,7 +173,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     signed = settled(_signatures(texts, words, trees, prefix_length(threshold, trees, recall)), "signatures")
     classes = settled(signed.where(F.col("doc_id").isNotNull()).groupBy("text_key").agg(
-        F.min("doc_id").alias("text_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")), "text_classes")
+        F.min("doc_id").alias("text_id"), F.count("*").alias("copies"), F.first("size").alias("size"),
+        F.first("buckets").alias("buckets")), "text_classes")
 
     # Each text joins the smallest text of each of its buckets.
     bucketed = classes.select("text_key", F.explode("buckets").alias("bucket"))
@@ -150,11 +183,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     near = connected_components(spread_join(bucketed, hubs, ["bucket"], "text_key").select(
         F.col("text_key").alias("a"), F.col("hub").alias("b")))
 
-    # Candidates are compared in blocks; a large component takes several tasks.
-    sizes = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = (spread_join(near, sizes, ["component"], "node")
-               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-               .join(classes.select(F.col("text_key").alias("node"), "text_id", "copies"), "node"))
+    members = _blocks(near.join(classes.select(F.col("text_key").alias("node"), "text_id", "copies", "size"), "node"), threshold)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,11 +195,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 yield pa.record_batch([*rows.columns[1:], sets],
                                       [*rows.schema.names[1:], "shingles"]).filter(pa.array(meant))
 
-    wanted = members.select("text_id", F.col("node").alias("text_key"), "component", "block", "blocks", "copies")
+    wanted = members.select("text_id", F.col("node").alias("text_key"), "component", "block", "around", "copies")
     sets = (texts.join(wanted, F.col("doc_id") == F.col("text_id"))
-            .select("text", "text_key", "component", "block", "blocks", "copies")
-            .mapInArrow(shingle, "text_key string, component string, block long, blocks long, copies long, shingles binary"))
-    compared = sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+            .select("text", "text_key", "component", "block", "around", "copies")
+            .mapInArrow(shingle, "text_key string, component string, block long, around array<long>, copies long, shingles binary"))
+    compared = sets.withColumn("other", F.explode(_partners())).select(
         "text_key", "component", "block", "copies", "shingles",
         F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block"))
     verified = settled(compared.groupBy("component", "left_block", "right_block").applyInArrow(

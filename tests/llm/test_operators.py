@@ -289,3 +289,18 @@ def test_pieces_equal_the_library_and_decode_back(docs):
     coded = docs.select("text", sentencepieces.encode_pieces(F.col("text")).alias("ids"))
     for row in coded.withColumn("back", sentencepieces.decode_pieces(F.col("ids"))).collect():
         assert row["ids"] == coder.encode(row["text"] or "") and row["back"] == (row["text"] or "")
+
+
+def test_links_of_a_chain_compared_in_small_blocks(spark, monkeypatch):
+    # Made-up texts, each a little longer than the one before: neighbours are near copies, the ends share little.
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[:n]) for n in range(20, 400, 5)] + [" ".join(words[:n] + ["end"]) for n in range(20, 400, 7)] + [" ".join(words[:60])] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    links = [{j for j, b in enumerate(sets) if 5 * len(a & b) >= 4 * len(a | b)} for a in sets]
+    smallest = list(range(len(sets)))
+    for _ in sets:
+        smallest = [min(smallest[j] for j in near) for near in links]
+    monkeypatch.setattr(near_dedup, "BLOCK", 4)
+    found = {r["doc_id"]: (r["n_links"], r["class_id"]) for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == {i: (len(near) - 1, smallest[i]) for i, near in enumerate(links)}
