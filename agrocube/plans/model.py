@@ -100,11 +100,16 @@ def presence_pipeline(feature_names: list[str], seed: int = 7, trees: int = 60,
     return Pipeline(stages=[*indexers, as_numbers, assembler, forest])
 
 
+def as_input(column: str) -> F.Column:
+    """A numeric feature as the model takes it."""
+    return F.coalesce(F.col(column).cast("double"), F.lit(MISSING_VALUE))
+
+
 def prepare(rows: DataFrame, feature_names: list[str]) -> DataFrame:
     """Numeric features as doubles with NULL as a sentinel; text kept as text."""
     numeric = [c for c in feature_names if c not in TEXT_FEATURES]
     return rows.withColumns({
-        **{c: F.coalesce(F.col(c).cast("double"), F.lit(MISSING_VALUE)) for c in numeric},
+        **{c: as_input(c) for c in numeric},
         **{c: F.coalesce(F.col(c), F.lit("")) for c in TEXT_FEATURES},
         "label": F.col("grown").cast("double"),
     })
@@ -131,9 +136,9 @@ def presence_scores(model: PipelineModel, rows: DataFrame, feature_names: list[s
 
 # --------------------------------------------------------------------------- jobs
 
-def _training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], str]:
+def _training(spark: SparkSession, data_dir: str, matrix: DataFrame | None = None) -> tuple[DataFrame, list[str], str]:
     out = table_dir(spark, "crop_presence")
-    matrix = matrix_plan.matrix_table(spark, data_dir)
+    matrix = matrix_plan.matrix_table(spark, data_dir) if matrix is None else matrix
     keyed = stored(crops_plan.crop_features(crops_plan._raw(spark, data_dir), keep_code=True),
                    f"{out}/crop_features_keyed")
     survey = read_crop_survey(spark, table_path(data_dir, "crop_survey"))
@@ -141,6 +146,13 @@ def _training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str],
     return rows, MATRIX_FEATURES + crop_feature_names(keyed), out
 
 
+def kept_model(spark: SparkSession, rows: DataFrame, names: list[str], out: str) -> PipelineModel:
+    """The model kept by an earlier run, or one fitted on ``rows`` and kept where there is none."""
+    if not path_exists(spark, f"{out}/model"):
+        fit_presence_model(rows, names).write().overwrite().save(f"{out}/model")
+    return PipelineModel.load(f"{out}/model")
+
+
 def crop_presence_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the model, keep it for scoring and store the feature importances."""
     rows, names, out = _training(spark, data_dir)
@@ -150,11 +162,9 @@ def crop_presence_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crop_presence_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the survey with the model kept by an earlier run, or fit and keep one where there is none."""
+    """Score the survey with the kept model."""
     rows, names, out = _training(spark, data_dir)
-    if not path_exists(spark, f"{out}/model"):
-        fit_presence_model(rows, names).write().overwrite().save(f"{out}/model")
-    return presence_scores(PipelineModel.load(f"{out}/model"), rows, names)
+    return presence_scores(kept_model(spark, rows, names, out), rows, names)
 
 
 def crop_survey_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
