@@ -31,7 +31,9 @@ SPACE = "▁"
 # Text encoded at once, encoded words kept for reuse, and judged pairs of pieces kept: what bounds a worker's memory.
 SLICE_BYTES = 512 << 10
 CACHED_UNITS = 500_000
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS_BITS = 21
+# Size of the table that tells most substrings that are no piece without a search.
+_FILTER_BITS = 20
 
 
 def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -60,11 +62,13 @@ class PieceCoder:
         order = np.argsort(hashes)
         self.keys, self.ids = hashes[order], np.array(plain)[order]
         self.longest = int((ends - starts).max())
+        self.likely = np.zeros(1 << _FILTER_BITS, bool)
+        self.likely[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
         # Pieces never join two characters that stand side by side in none of them.
         inner = np.setdiff1d(np.arange(len(codes) - 1), ends - 1)
         self.joined = np.unique(codes[inner].astype(np.uint64) << np.uint64(32) | codes[inner + 1])
-        self.pairs = np.zeros(0, np.int64)
-        self.apart = np.zeros(0, bool)
+        # Judged pairs by their hash, each with its answer in the lowest bit; a new pair replaces the one in its place.
+        self.judged = np.full(1 << CACHED_PAIRS_BITS, -1, np.int64)
         self.cache = IdCache(max_units=CACHED_UNITS)
         surface = [b"" if model.is_control(i) else bytes([int(self.text[i][3:5], 16)]) if model.is_byte(i)
                    else " ⁇ ".encode() if model.is_unknown(i) else self.text[i].replace(SPACE, " ").encode() for i in every]
@@ -91,16 +95,16 @@ class PieceCoder:
     def _compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each piece may follow the other; pairs worked out before are remembered."""
         pairs = left << 32 | right
-        if len(self.pairs) > CACHED_PAIRS:
-            self.pairs, self.apart = self.pairs[:0], self.apart[:0]
-        at = _places(self.pairs, pairs)
-        if (at < 0).any():
-            new = np.unique(pairs[at < 0])
-            found = np.array([self._stay_apart(self.text[p >> 32], self.text[p & 0xFFFFFFFF]) for p in new.tolist()], bool)
-            into = np.searchsorted(self.pairs, new)
-            self.pairs, self.apart = np.insert(self.pairs, into, new), np.insert(self.apart, into, found)
-            at = _places(self.pairs, pairs)
-        return self.apart[at]
+        slots = mix(pairs) >> np.uint64(64 - CACHED_PAIRS_BITS)
+        answers = self.judged[slots]
+        new = np.flatnonzero(answers >> 1 != pairs)
+        if len(new):
+            unique, first, again = np.unique(pairs[new], return_index=True, return_inverse=True)
+            apart = [self._stay_apart(self.text[p >> 32], self.text[p & 0xFFFFFFFF]) for p in unique.tolist()]
+            found = unique << 1 | np.array(apart, np.int64)
+            self.judged[slots[new[first]]] = found
+            answers[new] = found[again]
+        return (answers & 1).astype(bool)
 
     def _encode_equal(self, units: np.ndarray) -> list[np.ndarray]:
         """Piece ids of units (rows of code points) of one length."""
@@ -113,9 +117,11 @@ class PieceCoder:
         back = np.zeros((many, length + 1), np.int64)
         for end in range(1, length + 1):
             starts = np.arange(max(0, end - self.longest), end)
-            piece = _places(self.keys, mix((prefix[:, end, None] - prefix[:, starts] * shift[end - starts]).ravel())).reshape(many, -1)
-            row, column = np.nonzero(piece >= 0)
-            ids, start = self.ids[piece[row, column]], starts[column]
+            hashes = mix(prefix[:, end, None] - prefix[:, starts] * shift[end - starts])
+            row, column = np.nonzero(self.likely[hashes >> np.uint64(64 - _FILTER_BITS)])
+            piece = _places(self.keys, hashes[row, column])
+            row, column, piece = row[piece >= 0], column[piece >= 0], piece[piece >= 0]
+            ids, start = self.ids[piece], starts[column]
             fits = start == 0
             inner = np.flatnonzero(~fits & (last[row, start] >= 0))
             fits[inner] = self._compatible(last[row[inner], start[inner]], ids[inner])
