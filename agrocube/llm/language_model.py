@@ -7,16 +7,18 @@ so each range of that frequency has its own weights, learned by
 expectation-maximisation on counts from which the text at hand is deleted.
 
 The counts of a large corpus fit no single machine. Texts are therefore taken in
-slices: a slice asks for the counts of its distinct words and pairs, the requests
-of all slices meet by hash range, where the counts are added up, and the totals
-return to the slice. A word found in every text is one entry per slice, and
-nothing is cut off or sampled.
+chunks: a chunk asks for the counts of its distinct words and pairs, the requests
+of all chunks meet by hash range, where the counts are added up, and the totals
+return to the chunk. A word found in every text is one entry per chunk, and
+nothing is cut off or sampled. There are as many hash ranges as the size of the
+corpus asks for, so that the work of a task stays the same however large it grows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrocube.llm.columns import fold, read_table, settled, shuffle_partitions
-from agrocube.llm.hashing import chain, mix, text_slices, word_hashes
+from agrocube.llm.columns import fold, read_table, settled
+from agrocube.llm.hashing import chain, mix, text_bytes, text_slices, word_hashes
 
+# Text whose distinct words and pairs are asked for together, and text whose counts one hash range adds up.
+CHUNK_BYTES = 32 << 20
+RANGE_BYTES = 128 << 20
 _END = mix(np.array([2], np.uint64))
-_MESSAGE = "slice string, bucket int, payload binary"
+_MESSAGE = "chunk string, bucket int, payload binary"
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -70,12 +75,16 @@ class _Slice:
         return np.unique(np.concatenate([self.words, self.pairs]), return_inverse=True)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    part, number = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        for rows in text_slices(batch, 2):
-            yield f"{part}-{number}", rows
-            number += 1
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
+    """The rows of a partition in named chunks, each in slices small enough to work on at once."""
+    def named() -> Iterator[tuple[str, pa.RecordBatch]]:
+        part, size = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            for rows in text_slices(batch, 2):
+                yield f"{part}-{size // chunk_bytes}", rows
+                size += len(text_bytes(rows.column(2))[0])
+    for name, slices in groupby(named(), key=lambda item: item[0]):
+        yield name, (rows for _, rows in slices)
 
 
 def _bucket_bounds(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -85,43 +94,70 @@ def _bucket_bounds(keys: np.ndarray, bits: int) -> np.ndarray:
 def _message(rows: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
     names, buckets, payloads = zip(*rows) if rows else ((), (), ())
     return pa.record_batch([pa.array(names, pa.string()), pa.array(buckets, pa.int32()), pa.array(payloads, pa.binary())],
-                           ["slice", "bucket", "payload"])
+                           ["chunk", "bucket", "payload"])
+
+
+def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all parts in order, and the sum of each one's counts."""
+    keys, places = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    totals = np.zeros(len(keys), np.uint64)
+    np.add.at(totals, places, np.concatenate([c for _, c in parts]))
+    return keys, totals
+
+
+def _pack_counts(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    return _pack(np.concatenate([np.diff(keys, prepend=np.uint64(0)), counts]))
+
 
+def _unpack_counts(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps, counts = np.split(_unpack(data), 2)
+    return np.cumsum(steps, dtype=np.uint64), counts
+
+
+def _ask(bits: int, chunk_bytes: int):
+    """Each chunk's distinct keys and how often its learning texts hold them, cut by hash range."""
+    def count(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        tokens = _Slice.of(rows.column(2))
+        keys, places = tokens.keys()
+        learn = rows.column(1).to_numpy(zero_copy_only=False).astype(bool)[tokens.rows]
+        return keys, np.bincount(places[np.concatenate([learn, learn])], minlength=len(keys)).astype(np.uint64)
 
-def _ask(bits: int):
-    """Each slice's distinct keys and how often its learning texts hold them, cut by hash range."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, rows in _slices(batches):
-            tokens = _Slice.of(rows.column(2))
-            keys, places = tokens.keys()
-            learn = rows.column(1).to_numpy(zero_copy_only=False).astype(bool)[tokens.rows]
-            counts = np.bincount(places[np.concatenate([learn, learn])], minlength=len(keys))
+        for name, slices in _chunks(batches, chunk_bytes):
+            keys, counts = _add_up([count(rows) for rows in slices])
             cuts = _bucket_bounds(keys, bits)
-            yield _message([(name, b, _pack(np.concatenate([np.diff(keys[i:j], prepend=keys[:0].dtype.type(0)), counts[i:j].astype(np.uint64)])))
+            yield _message([(name, b, _pack_counts(keys[i:j], counts[i:j]))
                             for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i])
     return ask
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    """Add up the counts of one hash range and return to each slice the totals of its keys, in its order."""
-    parts = [_unpack(p) for p in asked["payload"].to_pylist()]
-    keys = np.concatenate([np.cumsum(p[:len(p) // 2], dtype=np.uint64) for p in parts])
-    counts = np.concatenate([p[len(p) // 2:] for p in parts])
-    distinct, places = np.unique(keys, return_inverse=True)
-    totals = np.zeros(len(distinct), np.uint64)
-    np.add.at(totals, places, counts)
-    cuts = np.cumsum([len(p) // 2 for p in parts])[:-1]
-    replies = [_pack(t) for t in np.split(totals[places], cuts)]
+    """Add up the counts of one hash range and return to each chunk the totals of its keys, in its order."""
+    # Requests stay packed but for a few at a time: together they can be much larger than their distinct keys.
+    requests = asked["payload"].to_pylist()
+    keys, totals = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    waiting, size = [], 0
+    for i, request in enumerate(requests):
+        waiting.append(_unpack_counts(request))
+        size += len(waiting[-1][0])
+        if size > len(keys) or i == len(requests) - 1:
+            keys, totals = _add_up([(keys, totals), *waiting])
+            waiting, size = [], 0
+    replies = [_pack(totals[np.searchsorted(keys, _unpack_counts(request)[0])]) for request in requests]
     return asked.set_column(2, "payload", pa.array(replies, pa.binary()))
 
 
-def _send_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
-    for name, rows in _slices(batches):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-            writer.write_batch(rows)
-        yield pa.record_batch([pa.array([name]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["slice", "texts"])
+def _send_texts(chunk_bytes: int):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for name, slices in _chunks(batches, chunk_bytes):
+            for number, rows in enumerate(slices):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+                    writer.write_batch(rows)
+                yield pa.record_batch([pa.array([name]), pa.array([number], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                      ["chunk", "number", "texts"])
+    return send
 
 
 def _own(tokens: _Slice, places: np.ndarray, keys: int) -> np.ndarray:
@@ -139,26 +175,33 @@ _COUNTED = ("doc_id array<long>, learned array<boolean>, sizes array<long>, word
             "cells array<long>, cell_counts array<long>, texts long, spread double")
 
 
-def _count_tokens(replies: pa.Table, texts: pa.Table) -> pa.Table:
-    """Put a slice's texts and the totals of its keys together: the counts of each token, in text order."""
-    if texts.num_rows != 1:
-        raise ValueError("the partitions changed between two reads; pass a stored table")
-    rows = pa.ipc.open_stream(texts["texts"][0].as_py()).read_all().combine_chunks()
-    tokens = _Slice.of(rows["text"])
-    keys, places = tokens.keys()
-    totals = np.concatenate([_unpack(p) for p in replies.sort_by("bucket")["payload"].to_pylist()])
-    if len(totals) != len(keys):
+def _count_chunk(replies: pa.Table, texts: pa.Table) -> pa.Table:
+    """Put a chunk's texts and the totals of its keys together: a row of token counts for each slice."""
+    slices = []
+    for data in texts.sort_by("number")["texts"].to_pylist():
+        rows = pa.ipc.open_stream(data).read_all().combine_chunks()
+        tokens = _Slice.of(rows["text"])
+        slices.append((rows.drop_columns("text"), tokens, *tokens.keys()))
+    keys = np.unique(np.concatenate([own for _, _, own, _ in slices])) if slices else np.zeros(0, np.uint64)
+    totals = np.concatenate([_unpack(p) for p in replies.sort_by("bucket")["payload"].to_pylist()] or [keys])
+    if len(totals) != len(keys) or not slices:
         raise ValueError("the rows of a partition changed between two reads; pass a stored table")
+    return pa.concat_tables([_count_tokens(rows, tokens, places, totals[np.searchsorted(keys, own)])
+                             for rows, tokens, own, places in slices])
+
+
+def _count_tokens(rows: pa.Table, tokens: _Slice, places: np.ndarray, totals: np.ndarray) -> pa.Table:
+    """The counts of each token of a slice, in text order; ``totals`` are those of its distinct keys."""
     half = len(tokens.words)
     words, pairs = totals[places[:half]], totals[places[half:]]
     learned = rows["learn"].to_numpy().astype(bool)
     # For the weights: counts as they would be had this text not been counted.
     own = learned[tokens.rows]
-    context = np.concatenate([np.zeros(1, np.int64), words[:-1].astype(np.int64) - _own(tokens, places[:half], len(keys))[:-1]])
+    context = np.concatenate([np.zeros(1, np.int64), words[:-1].astype(np.int64) - _own(tokens, places[:half], len(totals))[:-1]])
     ends = np.int64(words[-1]) - own  # all texts end alike, so this is the number of other texts
     context[tokens.firsts] = ends[tokens.firsts]
-    pair = pairs.astype(np.int64) - _own(tokens, places[half:], len(keys))
-    word = words.astype(np.int64) - _own(tokens, places[:half], len(keys))
+    pair = pairs.astype(np.int64) - _own(tokens, places[half:], len(totals))
+    word = words.astype(np.int64) - _own(tokens, places[:half], len(totals))
     cells, n = np.unique((_level(context) << 40 | _level(pair) << 20 | _level(word))[own], return_counts=True)
     spread = float((1 / words[own]).sum())
     one = lambda values, kind: pa.array([values], kind)
@@ -211,7 +254,8 @@ def fit_mixture(context: np.ndarray, pair: np.ndarray, word: np.ndarray, times:
     return Mixture(weights, tokens, words)
 
 
-def score_texts(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_col: str = "text",
+                chunk_bytes: int = CHUNK_BYTES, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Log10 probability of every whole text under a model of the texts where ``learn_col`` is true.
 
     Tokens are white-space separated words with A-Z lower-cased, then one end per
@@ -219,15 +263,21 @@ def score_texts(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_co
     texts), ``train_tokens``, ``base_score`` (words alone, add-one smoothed) and ``score``.
 
     Null and empty texts consist of their end. Rows with a null ``learn_col`` are
-    scored only. With no learning text every word is equally unlikely. ``docs`` is
-    read twice and must come from stored files, so that both reads agree.
+    scored only. With no learning text every word is equally unlikely. Rows that
+    repeat an id are scored, and learned from, one by one. An empty table gives an
+    empty table. ``docs`` is read more than once and must come from stored files, so
+    that all reads agree.
+
+    A task holds the distinct words and pairs of ``chunk_bytes`` of text, or adds up
+    the counts that stem from about ``range_bytes``; neither changes the result.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.coalesce(F.col(learn_col), F.lit(False)).alias("learn"), F.col(text_col).cast("string").alias("text"))
-    bits = max(4, (shuffle_partitions(docs.sparkSession) - 1).bit_length())
-    totals = rows.mapInArrow(_ask(bits), _MESSAGE).groupBy("bucket").applyInArrow(_answer, _MESSAGE)
-    texts = rows.mapInArrow(_send_texts, "slice string, texts binary")
-    counted = settled(totals.groupBy("slice").cogroup(texts.groupBy("slice")).applyInArrow(_count_tokens, _COUNTED),
+    text_size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(4, (text_size // range_bytes).bit_length())
+    totals = rows.mapInArrow(_ask(bits, chunk_bytes), _MESSAGE).groupBy("bucket").applyInArrow(_answer, _MESSAGE)
+    texts = rows.mapInArrow(_send_texts(chunk_bytes), "chunk string, number int, texts binary")
+    counted = settled(totals.groupBy("chunk").cogroup(texts.groupBy("chunk")).applyInArrow(_count_chunk, _COUNTED),
                       "token_counts")
 
     # Every learning token adds one over its word's count, so each distinct word adds one.

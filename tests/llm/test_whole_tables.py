@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from agrocube.llm import language_model, line_dedup, near_dedup, personal_data, quality_rules
 
@@ -137,3 +138,20 @@ def test_near_duplicates(spark, odd, texts):
         smallest = reached
     found = near_dedup.near_duplicates_job(spark, odd).collect()
     assert {r["doc_id"]: (r["n_links"], r["class_id"]) for r in found} == {i: (len(links[i]), smallest[i]) for i in texts}
+
+
+def test_text_likelihood_does_not_depend_on_the_chunks(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").withColumn("learn", F.col("doc_id") % 7 != 2)
+    rows = lambda **sizes: {r["doc_id"]: r for r in language_model.score_texts(docs, "learn", **sizes).collect()}
+    whole = rows()
+    # Small batches, so that there are many chunks of many slices each, and hash ranges that hold few words.
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 20)
+    try:
+        parts = rows(chunk_bytes=300_000, range_bytes=10_000)
+    finally:
+        spark.conf.set(setting, before)
+    assert parts.keys() == whole.keys()
+    for i, row in parts.items():
+        assert row[:5] == whole[i][:5] and row[5:] == pytest.approx(whole[i][5:], rel=1e-9)
