@@ -16,7 +16,7 @@ corpus asks for, so that the work of a task stays the same however large it grow
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -97,12 +97,25 @@ def _message(rows: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
                            ["chunk", "bucket", "payload"])
 
 
-def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of all parts in order, and the sum of each one's counts."""
-    keys, places = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    totals = np.zeros(len(keys), np.uint64)
-    np.add.at(totals, places, np.concatenate([c for _, c in parts]))
-    return keys, totals
+def _add_up(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all parts in order, and the sum of each one's counts.
+
+    Parts are taken in as they come and never all held: together they can be much larger than their distinct keys.
+    """
+    def merged(some: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.concatenate([k for k, _ in some])
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        firsts = np.flatnonzero(np.concatenate([np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1]]))
+        return keys[firsts], np.add.reduceat(np.concatenate([c for _, c in some])[order], firsts) if len(firsts) else keys
+
+    total, waiting, size = (np.zeros(0, np.uint64), np.zeros(0, np.uint64)), [], 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part[0])
+        if size > len(total[0]):
+            total, waiting, size = merged([total, *waiting]), [], 0
+    return merged([total, *waiting])
 
 
 def _pack_counts(keys: np.ndarray, counts: np.ndarray) -> bytes:
@@ -124,7 +137,7 @@ def _ask(bits: int, chunk_bytes: int):
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, slices in _chunks(batches, chunk_bytes):
-            keys, counts = _add_up([count(rows) for rows in slices])
+            keys, counts = _add_up(count(rows) for rows in slices)
             cuts = _bucket_bounds(keys, bits)
             yield _message([(name, b, _pack_counts(keys[i:j], counts[i:j]))
                             for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i])
@@ -133,16 +146,8 @@ def _ask(bits: int, chunk_bytes: int):
 
 def _answer(asked: pa.Table) -> pa.Table:
     """Add up the counts of one hash range and return to each chunk the totals of its keys, in its order."""
-    # Requests stay packed but for a few at a time: together they can be much larger than their distinct keys.
     requests = asked["payload"].to_pylist()
-    keys, totals = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    waiting, size = [], 0
-    for i, request in enumerate(requests):
-        waiting.append(_unpack_counts(request))
-        size += len(waiting[-1][0])
-        if size > len(keys) or i == len(requests) - 1:
-            keys, totals = _add_up([(keys, totals), *waiting])
-            waiting, size = [], 0
+    keys, totals = _add_up(map(_unpack_counts, requests))
     replies = [_pack(totals[np.searchsorted(keys, _unpack_counts(request)[0])]) for request in requests]
     return asked.set_column(2, "payload", pa.array(replies, pa.binary()))
 
@@ -177,17 +182,24 @@ _COUNTED = ("doc_id array<long>, learned array<boolean>, sizes array<long>, word
 
 def _count_chunk(replies: pa.Table, texts: pa.Table) -> pa.Table:
     """Put a chunk's texts and the totals of its keys together: a row of token counts for each slice."""
-    slices = []
-    for data in texts.sort_by("number")["texts"].to_pylist():
-        rows = pa.ipc.open_stream(data).read_all().combine_chunks()
-        tokens = _Slice.of(rows["text"])
-        slices.append((rows.drop_columns("text"), tokens, *tokens.keys()))
-    keys = np.unique(np.concatenate([own for _, _, own, _ in slices])) if slices else np.zeros(0, np.uint64)
+    def slices() -> Iterator[tuple[pa.Table, _Slice]]:
+        for data in packed:
+            rows = pa.ipc.open_stream(data).read_all().combine_chunks()
+            yield rows, _Slice.of(rows["text"])
+
+    # Cutting the texts into words twice is cheap beside holding the words of all slices.
+    packed = texts.sort_by("number")["texts"].to_pylist()
+    keys = np.zeros(0, np.uint64)
+    for _, tokens in slices():
+        keys = np.union1d(keys, np.concatenate([tokens.words, tokens.pairs]))
     totals = np.concatenate([_unpack(p) for p in replies.sort_by("bucket")["payload"].to_pylist()] or [keys])
-    if len(totals) != len(keys) or not slices:
+    if len(totals) != len(keys) or not packed:
         raise ValueError("the rows of a partition changed between two reads; pass a stored table")
-    return pa.concat_tables([_count_tokens(rows, tokens, places, totals[np.searchsorted(keys, own)])
-                             for rows, tokens, own, places in slices])
+    counted = []
+    for rows, tokens in slices():
+        own, places = tokens.keys()
+        counted.append(_count_tokens(rows, tokens, places, totals[np.searchsorted(keys, own)]))
+    return pa.concat_tables(counted)
 
 
 def _count_tokens(rows: pa.Table, tokens: _Slice, places: np.ndarray, totals: np.ndarray) -> pa.Table:
