@@ -17,7 +17,7 @@ corpus asks for, so that the work of a task stays the same however large it grow
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
@@ -31,7 +31,7 @@ from agrocube.llm.columns import fold, read_table, settled
 from agrocube.llm.hashing import chain, mix, text_bytes, text_slices, word_hashes
 
 # Text whose distinct words and pairs are asked for together, and text whose counts one hash range adds up.
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 8 << 20
 RANGE_BYTES = 128 << 20
 _END = mix(np.array([2], np.uint64))
 _MESSAGE = "chunk string, bucket int, payload binary"
@@ -182,39 +182,34 @@ _COUNTED = ("doc_id array<long>, learned array<boolean>, sizes array<long>, word
 
 def _count_chunk(replies: pa.Table, texts: pa.Table) -> pa.Table:
     """Put a chunk's texts and the totals of its keys together: a row of token counts for each slice."""
-    def slices() -> Iterator[tuple[pa.Table, _Slice]]:
-        for data in packed:
-            rows = pa.ipc.open_stream(data).read_all().combine_chunks()
-            yield rows, _Slice.of(rows["text"])
-
-    # Cutting the texts into words twice is cheap beside holding the words of all slices.
-    packed = texts.sort_by("number")["texts"].to_pylist()
-    keys = np.zeros(0, np.uint64)
-    for _, tokens in slices():
-        keys = np.union1d(keys, np.concatenate([tokens.words, tokens.pairs]))
-    totals = np.concatenate([_unpack(p) for p in replies.sort_by("bucket")["payload"].to_pylist()] or [keys])
-    if len(totals) != len(keys) or not packed:
-        raise ValueError("the rows of a partition changed between two reads; pass a stored table")
-    counted = []
-    for rows, tokens in slices():
+    slices, none = [], np.zeros(0, np.uint64)
+    for data in texts.sort_by("number")["texts"].to_pylist():
+        rows = pa.ipc.open_stream(data).read_all().combine_chunks()
+        tokens = _Slice.of(rows["text"])
         own, places = tokens.keys()
-        counted.append(_count_tokens(rows, tokens, places, totals[np.searchsorted(keys, own)]))
-    return pa.concat_tables(counted)
+        # The distinct keys and the places stand for the tokens from here on.
+        slices.append((rows.drop_columns("text"), replace(tokens, words=none, pairs=none), own, places.astype(np.int32)))
+    keys = np.unique(np.concatenate([none, *(own for _, _, own, _ in slices)]))
+    totals = np.concatenate([none, *map(_unpack, replies.sort_by("bucket")["payload"].to_pylist())])
+    if len(totals) != len(keys) or not slices:
+        raise ValueError("the rows of a partition changed between two reads; pass a stored table")
+    return pa.concat_tables([_count_tokens(rows, tokens, places, totals[np.searchsorted(keys, own)])
+                             for rows, tokens, own, places in slices])
 
 
 def _count_tokens(rows: pa.Table, tokens: _Slice, places: np.ndarray, totals: np.ndarray) -> pa.Table:
     """The counts of each token of a slice, in text order; ``totals`` are those of its distinct keys."""
-    half = len(tokens.words)
+    half = len(tokens.rows)
     words, pairs = totals[places[:half]], totals[places[half:]]
     learned = rows["learn"].to_numpy().astype(bool)
     # For the weights: counts as they would be had this text not been counted.
     own = learned[tokens.rows]
-    context = np.concatenate([np.zeros(1, np.int64), words[:-1].astype(np.int64) - _own(tokens, places[:half], len(totals))[:-1]])
+    others = words.astype(np.int64) - _own(tokens, places[:half], len(totals))
+    context = np.concatenate([np.zeros(1, np.int64), others[:-1]])
     ends = np.int64(words[-1]) - own  # all texts end alike, so this is the number of other texts
     context[tokens.firsts] = ends[tokens.firsts]
     pair = pairs.astype(np.int64) - _own(tokens, places[half:], len(totals))
-    word = words.astype(np.int64) - _own(tokens, places[:half], len(totals))
-    cells, n = np.unique((_level(context) << 40 | _level(pair) << 20 | _level(word))[own], return_counts=True)
+    cells, n = np.unique((_level(context) << 40 | _level(pair) << 20 | _level(others))[own], return_counts=True)
     spread = float((1 / words[own]).sum())
     one = lambda values, kind: pa.array([values], kind)
     return pa.table({
