@@ -32,7 +32,7 @@ from agrocube.llm.hashing import chain, mix, text_bytes, text_slices, word_hashe
 
 # Text whose distinct words and pairs are asked for together, and text whose counts one hash range adds up.
 CHUNK_BYTES = 8 << 20
-RANGE_BYTES = 128 << 20
+RANGE_BYTES = 32 << 20
 _END = mix(np.array([2], np.uint64))
 _MESSAGE = "chunk string, bucket int, payload binary"
 
@@ -277,6 +277,8 @@ def score_texts(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_co
 
     A task holds the distinct words and pairs of ``chunk_bytes`` of text, or adds up
     the counts that stem from about ``range_bytes``; neither changes the result.
+    Each chunk sends one message to each range, so for corpora of many terabytes
+    raise both as far as the memory of the executors allows.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.coalesce(F.col(learn_col), F.lit(False)).alias("learn"), F.col(text_col).cast("string").alias("text"))
