@@ -117,8 +117,9 @@ def _signed(value: int) -> int:
 def _edges(groups: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     for left, right in groups:
         one, two = near_pairs(left, right)
-        ahead = left[one] < right[two]
-        one, two = left[one][ahead], right[two][ahead]
+        one, two = left[one], right[two]
+        apart = one != two
+        one, two = one[apart], two[apart]
         # One edge from each value to the smallest it is connected to here: the other links of a dense group add nothing.
         values = np.unique(np.concatenate([one, two]))
         a, b, root = np.searchsorted(values, one), np.searchsorted(values, two), np.arange(len(values))
@@ -176,8 +177,9 @@ def _compare_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _compare_blocks(table: pa.Table) -> pa.Table:
     values, side = table["fp"].to_numpy().view(np.uint64), table["side"].to_numpy()
     left, right = values[side == 0], values[side == 1]
-    right = right if len(right) else left
-    tiles = ((left[a:a + CHUNK], right[b:b + CHUNK]) for a in range(0, len(left), CHUNK) for b in range(0, len(right), CHUNK))
+    alone = not len(right)
+    right = left if alone else right
+    tiles = ((left[a:a + CHUNK], right[b:b + CHUNK]) for a in range(0, len(left), CHUNK) for b in range(a if alone else 0, len(right), CHUNK))
     found = [pa.Table.from_batches([edges]) for edges in _edges(tiles)]
     return pa.concat_tables(found) if found else pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
 

@@ -116,6 +116,20 @@ def test_near_pairs_equal_all_distances():
         assert set(zip(*simhash.near_pairs(left, right, radius))) == set(zip(*expected))
 
 
+def test_blocks_link_values_in_either_order(monkeypatch):
+    monkeypatch.setattr(simhash, "CHUNK", 2)
+    values = np.random.default_rng(3).integers(0, 1 << 63, 9, dtype=np.uint64)
+    near = values ^ np.uint64(0b111)
+    links = {frozenset(pair) for pair in zip(values.tolist(), near.tolist())}
+
+    def linked(left, right):
+        table = pa.table({"fp": np.concatenate([left, right]).view(np.int64), "side": [0] * len(left) + [1] * len(right)})
+        return {frozenset(edge.values()) for edge in simhash._compare_blocks(table).to_pylist()}
+
+    assert linked(values, near) == linked(near, values) == links
+    assert linked(np.concatenate([values, near[::-1]]), near[:0]) == links
+
+
 @pytest.mark.parametrize("bucket", [8192, 40])
 def test_simhash_groups_equal_brute_force(spark, monkeypatch, bucket):
     # Small buckets make every way of dealing them again take part.
