@@ -33,6 +33,8 @@ from . import matrix as matrix_plan
 MATRIX_FEATURES = [c for c in matrix_plan.MATRIX_COLUMNS if c not in ("time", "Solar_Regime")]
 TEXT_FEATURES = ["dep", "depr"]
 MISSING_VALUE = -9999.0
+# Rows that a task learns from. Each task sends figures of every open tree node, so their number follows the rows.
+LEARNING_ROWS = 20_000
 # Why a survey record cannot be used, in the order in which the reasons are tried.
 UNUSED_REASONS = ["no_coordinates", "unknown_crop", "unusable_crop", "no_features"]
 
@@ -115,6 +117,15 @@ def prepare(rows: DataFrame, feature_names: list[str]) -> DataFrame:
     })
 
 
+def learning_rows(rows: DataFrame, feature_names: list[str]) -> DataFrame:
+    """``rows`` kept in tasks of about ``LEARNING_ROWS``, sorted by content, which fixes a forest's random draws.
+
+    Models of parts of the rows filter them without dealing them again. Call ``unpersist`` on the result after the last one.
+    """
+    tasks = -(-rows.count() // LEARNING_ROWS) or 1
+    return rows.repartition(tasks, "survey_id").sortWithinPartitions("survey_id", F.xxhash64(*feature_names)).persist()
+
+
 def fit_presence_model(rows: DataFrame, feature_names: list[str], **kw) -> PipelineModel:
     return presence_pipeline(feature_names, **kw).fit(prepare(rows, feature_names))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.grid import small_side
 from ..sources.sinks import stored
-from .model import _training, fit_presence_model, presence_scores
+from .model import _training, fit_presence_model, learning_rows, presence_scores
 
 FOLDS = 5
 _BUCKETS = 1024
@@ -41,26 +41,26 @@ def validation_scores(rows: DataFrame, feature_names: list[str], folder: str, fo
     """``survey_id, fold, score, grown`` of every survey record in ``rows``, stored below ``folder``.
 
     The score is NULL where the other folds hold only one label. A fold's scores do
-    not depend on its own labels: the learning rows are dealt to tasks and sorted by
+    not depend on its own labels: the rows are dealt to tasks and sorted by
     their content, which fixes the model's random draws.
     """
-    spark = rows.sparkSession
     dealt = stored(rows.join(small_side(cell_folds(rows, folds)), ["lat", "lon"]), f"{folder}/validation_rows")
     labels = {(r["fold"], r["grown"]) for r in dealt.select("fold", "grown").distinct().collect()}
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = learning_rows(dealt, feature_names)
     parts = []
     for fold in range(folds):
         held = dealt.where(F.col("fold") == fold)
         if len({grown for other, grown in labels if other != fold and grown is not None}) < 2:
             scores = held.select("survey_id", F.lit(None).cast("double").alias("score")).distinct()
         else:
-            learned = (dealt.where((F.col("fold") != fold) & F.col("grown").isNotNull())
-                       .repartition(tasks, "survey_id").sortWithinPartitions("survey_id", F.xxhash64(*feature_names)))
+            learned = ordered.where((F.col("fold") != fold) & F.col("grown").isNotNull())
             scores = presence_scores(fit_presence_model(learned, feature_names, **kw), held, feature_names)
         parts.append(scores.withColumn("fold", F.lit(fold)))
     known = dealt.groupBy("survey_id").agg(F.max("grown").alias("grown"))
     scored = reduce(DataFrame.unionByName, parts).join(known, "survey_id")
-    return stored(scored.select("survey_id", "fold", "score", "grown"), f"{folder}/validation_scores")
+    scored = stored(scored.select("survey_id", "fold", "score", "grown"), f"{folder}/validation_scores")
+    ordered.unpersist()
+    return scored
 
 
 def validation_quality(scored: DataFrame, folds: int = FOLDS) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators.grid import small_side
 from ..sources.grids import read_crop_survey, table_path
 from ..sources.sinks import stored
-from .model import _training, prepare, presence_pipeline
+from .model import _training, learning_rows, prepare, presence_pipeline
 from .validation import FOLDS, cell_folds
 
 
@@ -27,13 +27,11 @@ def known_yields(survey: DataFrame) -> DataFrame:
 
 
 def fit_yield_model(rows: DataFrame, feature_names: list[str], seed: int = 7, trees: int = 60, depth: int = 8) -> PipelineModel:
-    """A forest that predicts ``yield_t_ha``. Rows are dealt to tasks and sorted by content, which fixes its random draws."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(tasks, "survey_id").sortWithinPartitions("survey_id", F.xxhash64(*feature_names))
+    """A forest that predicts ``yield_t_ha``. The order of ``rows``, as ``learning_rows`` gives it, fixes its random draws."""
     forest = RandomForestRegressor(labelCol="yield_t_ha", featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed,
                                    subsamplingRate=0.8, featureSubsetStrategy="onethird", minInstancesPerNode=3)
     inputs = presence_pipeline(feature_names).getStages()[:-1]
-    return Pipeline(stages=[*inputs, forest]).fit(prepare(ordered, feature_names))
+    return Pipeline(stages=[*inputs, forest]).fit(prepare(rows, feature_names))
 
 
 def forecast_yields(model: PipelineModel, rows: DataFrame, feature_names: list[str]) -> DataFrame:
@@ -50,7 +48,8 @@ def unseen_forecasts(rows: DataFrame, survey: DataFrame, feature_names: list[str
     """
     dealt = stored(rows.join(small_side(cell_folds(rows, folds)), ["lat", "lon"]).join(known_yields(survey), "survey_id", "left"),
                    f"{folder}/yield_rows")
-    known = dealt.where("yield_t_ha IS NOT NULL")
+    ordered = learning_rows(dealt, feature_names)
+    known = ordered.where("yield_t_ha IS NOT NULL")
     with_yields = {r["fold"] for r in known.select("fold").distinct().collect()}
     parts = []
     for fold in range(folds):
@@ -61,7 +60,9 @@ def unseen_forecasts(rows: DataFrame, survey: DataFrame, feature_names: list[str
             parts.append(held.select("survey_id", F.lit(None).cast("double").alias("forecast_t_ha")).distinct())
     facts = dealt.groupBy("survey_id").agg(F.first("fold").alias("fold"), F.first("yield_t_ha").alias("yield_t_ha"))
     forecasts = facts.join(reduce(DataFrame.unionByName, parts), "survey_id")
-    return stored(forecasts.select("survey_id", "fold", "yield_t_ha", "forecast_t_ha"), f"{folder}/yield_forecasts")
+    forecasts = stored(forecasts.select("survey_id", "fold", "yield_t_ha", "forecast_t_ha"), f"{folder}/yield_forecasts")
+    ordered.unpersist()
+    return forecasts
 
 
 def forecast_error(forecasts: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def crop_yield_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, names, out = _training(spark, data_dir)
     forecasts = unseen_forecasts(rows, read_crop_survey(spark, table_path(data_dir, "crop_survey")), names, out)
     stored(forecast_error(forecasts), f"{out}/yield_error")
-    known = spark.read.parquet(f"{out}/yield_rows").where("yield_t_ha IS NOT NULL")
+    known = learning_rows(spark.read.parquet(f"{out}/yield_rows").where("yield_t_ha IS NOT NULL"), names)
     if not known.isEmpty():
         fit_yield_model(known, names).write().overwrite().save(f"{out}/yield_model")
+    known.unpersist()
     return forecasts

@@ -32,3 +32,12 @@ def test_area_under_the_curve(spark):
                                    "fold int, score double, grown int")
     areas = {r["fold"]: r["auc"] for r in validation_quality(scored, 3).collect()}
     assert areas[0] == 1 and areas[1] == 0 and areas[2] is None and 0 < areas[None] < 1
+
+
+def test_learning_tasks_follow_the_rows(spark, monkeypatch):
+    rows = spark.range(1000).select(F.col("id").alias("survey_id"), (F.col("id") % 7).alias("value"))
+    few = M.learning_rows(rows, ["value"])
+    assert few.rdd.getNumPartitions() == 1 and few.count() == 1000
+    monkeypatch.setattr(M, "LEARNING_ROWS", 100)
+    assert M.learning_rows(rows.where("id >= 0"), ["value"]).rdd.getNumPartitions() == 10
+    assert M.learning_rows(rows.limit(0), ["value"]).isEmpty()
