@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from ..functions.climate import kelvin_to_celsius
 from ..functions.coords import half_up_cell, month_start
 from ..operators.grid import DEFAULT_BOX, Box, subset_bbox
-from ..operators.readings import current_readings
+from ..operators.readings import READING_KEY, current_readings, dealt_by_day
 from ..sources.grids import read_crop_survey, table_path
 from . import climate as climate_plan
 
 DAYS_BEFORE = 60
+# Days whose figures are also added up, so that a long period takes few rows.
+SPAN = 8
 FREEZING_K = 273.15
 _CELL = ["lat", "lon"]
 
@@ -29,16 +31,24 @@ def _combined() -> list[Column]:
 def weather_before(survey: DataFrame, readings: DataFrame, days: int = DAYS_BEFORE) -> DataFrame:
     """The weather of the ``days`` before each visit, to the exact time: one row per ``survey_id``.
 
-    ``readings`` holds current hourly readings. They are first added up per cell and
-    hour, however many members a cell has, and then per day. A visit takes the whole days
-    of its period from the daily figures; only its first and last day are matched by the hour.
+    ``readings`` holds current hourly readings. They are first added up per place and
+    hour, however many members a place has, then per day and per ``SPAN`` days. A visit takes
+    the whole days of its period from these figures; only its first and last day are matched by the hour.
     Periods thus never meet single readings, and the days of a busy cell go to different tasks.
+    The periods have many more rows than their table's size suggests, so their joins are never broadcast.
     """
-    hourly = readings.groupBy(half_up_cell("latitude").alias("lat"), half_up_cell("longitude").alias("lon"), "valid_time").agg(
+    if "part" not in readings.columns:
+        readings = dealt_by_day(readings.withColumn("day", F.to_date("valid_time")))
+    place = ["day", "part", "latitude", "longitude"]
+    cell = [half_up_cell("latitude").alias("lat"), half_up_cell("longitude").alias("lon")]
+    by_hour = readings.groupBy(*place, "valid_time").agg(
         F.count("*").alias("readings"), F.count("t2m").alias("temps"), F.sum("t2m").alias("temp_sum"),
         F.min("t2m").alias("temp_min"), F.max("t2m").alias("temp_max"),
-        F.count("swvl2").alias("moistures"), F.sum("swvl2").alias("moisture_sum")).withColumn("day", F.to_date("valid_time"))
-    daily = hourly.groupBy(*_CELL, "day").agg(*_combined())
+        F.count("swvl2").alias("moistures"), F.sum("swvl2").alias("moisture_sum"))
+    hourly = by_hour.select(*cell, "*").drop("part", "latitude", "longitude")
+    daily = by_hour.groupBy(*place).agg(*_combined()).select(*cell, F.unix_date("day").alias("start"), F.lit(1).alias("size"), "*").drop(*place)
+    spans = (daily.groupBy(*_CELL, (F.col("start") - F.pmod("start", F.lit(SPAN))).alias("start"), F.lit(SPAN).alias("size"))
+             .agg(*_combined()))
 
     located = ~(F.isnan("lat") | F.isnan("lon"))
     visits = survey.dropDuplicates(["survey_id"]).select(
@@ -46,11 +56,15 @@ def weather_before(survey: DataFrame, readings: DataFrame, days: int = DAYS_BEFO
     until = F.col("surveyed_at")
     since = until - F.expr(f"INTERVAL {int(days)} DAY")
     periods = visits.where("lat IS NOT NULL AND lon IS NOT NULL").select(*_CELL, "surveyed_at").distinct()
-    first, last = F.date_add(F.to_date(since), 1), F.date_sub(F.to_date(until), 1)
-    whole = periods.withColumn("day", F.explode(F.when(first <= last, F.sequence(first, last)))).join(daily, [*_CELL, "day"])
+    first, end = F.unix_date(F.to_date(since)) + 1, F.unix_date(F.to_date(until))
+    in_span = lambda day: (day >= F.ceil(first / SPAN) * SPAN) & (day < F.floor(end / SPAN) * SPAN)
+    wanted = F.filter(F.when(first < end, F.sequence(first, end - 1)), lambda day: ~in_span(day) | (F.pmod(day, F.lit(SPAN)) == 0))
+    sized = F.transform(wanted, lambda day: F.struct(day.alias("start"), F.when(in_span(day), SPAN).otherwise(1).alias("size")))
+    whole = (periods.select("*", F.inline(sized)).join(daily.unionByName(spans).hint("merge"), [*_CELL, "start", "size"])
+             .drop("start", "size"))
     ends = (periods.withColumn("day", F.explode(F.array_distinct(F.array(F.to_date(since), F.to_date(until)))))
-            .join(hourly, [*_CELL, "day"]).where((F.col("valid_time") >= since) & (F.col("valid_time") < until)))
-    weather = whole.unionByName(ends.drop("valid_time")).groupBy(*_CELL, "surveyed_at").agg(*_combined())
+            .join(hourly.hint("merge"), [*_CELL, "day"]).where((F.col("valid_time") >= since) & (F.col("valid_time") < until)))
+    weather = whole.unionByName(ends.drop("day", "valid_time")).groupBy(*_CELL, "surveyed_at").agg(*_combined())
     mean = lambda total, count: F.try_divide(F.col(total), F.col(count))
     return visits.join(weather, [*_CELL, "surveyed_at"], "left").select(
         "survey_id", F.coalesce("readings", F.lit(0)).alias("readings"),
@@ -61,7 +75,8 @@ def weather_before(survey: DataFrame, readings: DataFrame, days: int = DAYS_BEFO
 def survey_weather_before_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather of the 60 days before each crop survey record."""
     survey = read_crop_survey(spark, table_path(data_dir, "crop_survey"))
-    return weather_before(survey, current_readings(climate_plan._hourly(spark, data_dir)))
+    hourly = dealt_by_day(climate_plan._hourly(spark, data_dir).withColumn("day", F.to_date("valid_time")))
+    return weather_before(survey, current_readings(hourly, key=["day", "part", *READING_KEY]))
 
 
 # --------------------------------------------------------------------------- frosts

@@ -62,3 +62,26 @@ def test_copies_of_one_reading_merge_to_one_row(spark):
     assert len(out) == 1
     r = out[0]
     assert (r.expver, r.received_at, r.t2m, r.stl1, r.stl2, r.swvl1) == ("0005", late, 280.0, 283.0, 282.0, 0.30000000000000004)
+
+
+def test_readings_dealt_by_day_merge_without_further_exchange(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from agrocube.operators import readings
+    from agrocube.sources.grids import CLIMATE_HOURLY_SCHEMA
+    monkeypatch.setattr(readings, "ROWS_PER_TASK", 100)
+    row = {"valid_time": "timestamp_ntz'2025-03-01' + make_interval(0, 0, 0, int(id % 2))", "latitude": "47 + int(id / 2) / 10", "received_at": "timestamp_ntz'2025-04-01'"}
+    rows = spark.range(1000).select(*[F.expr(row.get(f.name, "1")).cast(f.dataType).alias(f.name) for f in CLIMATE_HOURLY_SCHEMA.fields],
+                                    F.expr(f"to_date({row['valid_time']})").alias("day"))
+    dealt = readings.dealt_by_day(rows)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 500
+    merged = readings.current_readings(dealt, key=["day", "part", *readings.READING_KEY])
+    assert plan_of(merged).count("Exchange ") == 1 and merged.count() == 1000
+    assert readings.dealt_by_day(rows.limit(0)).isEmpty()
+
+
+def test_periods_before_visits_are_not_broadcast(spark, sf0001):
+    from agrocube.plans import weather
+    plan = plan_of(weather.survey_weather_before_job(spark, sf0001))
+    assert plan.count("SortMergeJoin") >= 2
