@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.readings import current_readings
+from ..operators.readings import READING_KEY, current_readings, dealt_by_day
 from ..session import table_dir as stored_dir
 from ..sources.grids import CLIMATE_HOURLY_SCHEMA, CLIMATE_MEASURES, nan_to_null, table_path
 from .ingest import FILES_PER_BATCH, _exists
-from .monthly import _overwrite_partitions, start_stream, touched
+from .monthly import _write_partitions, start_stream, touched
 
 COLUMNS = [f.name for f in CLIMATE_HOURLY_SCHEMA.fields]
 _LOG_SCHEMA = T.StructType(CLIMATE_HOURLY_SCHEMA.fields + [T.StructField("day", T.StringType()),
@@ -45,11 +45,10 @@ class CurrentReadingsBatch:
         days = touched(rows, "day")
         if not days:
             return
-        _overwrite_partitions(rows, self.log_path, ["day", "batch_id"])
-        log = (spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-               .filter(F.col("day").isin(days)).select(*COLUMNS))
-        current = current_readings(log).select(*COLUMNS).withColumn("day", _day("valid_time"))
-        _overwrite_partitions(current, self.current_path, ["day"])
+        _write_partitions(dealt_by_day(rows).drop("part"), self.log_path, ["day", "batch_id"])
+        log = spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).filter(F.col("day").isin(days)).drop("batch_id")
+        current = current_readings(dealt_by_day(log), key=["day", "part", *READING_KEY])
+        _write_partitions(current.select(*COLUMNS, "day"), self.current_path, ["day"])
 
 
 def current_stream(spark: SparkSession, source: str, table_dir: str, files_per_batch: int | None = FILES_PER_BATCH):
