@@ -81,6 +81,12 @@ def test_readings_dealt_by_day_merge_without_further_exchange(spark, monkeypatch
     assert readings.dealt_by_day(rows.limit(0)).isEmpty()
 
 
+def test_lateness_deals_readings_once(spark, sf0001):
+    from agrocube.streaming.ingest import delivery_lateness
+    plan = plan_of(delivery_lateness(read_climate_hourly(spark, table_path(sf0001, "climate_hourly"))))
+    assert plan.count("Exchange hashpartitioning(valid_time") == 1
+
+
 def test_periods_before_visits_are_not_broadcast(spark, sf0001):
     from agrocube.plans import weather
     plan = plan_of(weather.survey_weather_before_job(spark, sf0001))
