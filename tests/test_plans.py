@@ -38,6 +38,12 @@ def test_monthly_means_use_hash_aggregation_only(spark, sf0001):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_monthly_means_shuffle_readings_once(spark, sf0001):
+    plan = plan_of(C.monthly_means(read_climate_hourly(spark, table_path(sf0001, "climate_hourly"))))
+    # One exchange for the readings, one for the means of each cell and month.
+    assert plan.count("Exchange ") == 2 and "Exchange hashpartitioning(valid_time" not in plan
+
+
 def test_reading_merge_pre_aggregates_before_shuffle(spark, sf0001):
     from agrocube.operators.readings import current_readings
     plan = plan_of(current_readings(read_climate_hourly(spark, table_path(sf0001, "climate_hourly"))))
